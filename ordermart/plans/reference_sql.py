@@ -84,10 +84,10 @@ fact AS (
          d.promised_minutes, d.customer_rating,
          {_rdiv("epoch_us(d.delivered_ts) - epoch_us(o.order_ts)", "600000")} / 100.0
            AS delivery_minutes,
-         {_rdiv("epoch_us(d.delivered_ts) - epoch_us(o.order_ts) - d.promised_minutes * 60000000", "600000")} / 100.0
+         {_rdiv("epoch_us(d.delivered_ts) - epoch_us(o.order_ts) - CAST(d.promised_minutes AS BIGINT) * 60000000", "600000")} / 100.0
            AS delivery_variance_minutes,
          CASE WHEN d.order_id IS NULL THEN NULL
-              ELSE epoch_us(d.delivered_ts) - epoch_us(o.order_ts) <= d.promised_minutes * 60000000
+              ELSE epoch_us(d.delivered_ts) - epoch_us(o.order_ts) <= CAST(d.promised_minutes AS BIGINT) * 60000000
          END AS is_on_time
   FROM o_ok o JOIN c_ok c USING (customer_id) JOIN r_ok r USING (restaurant_id)
   LEFT JOIN d_ok d USING (order_id) LEFT JOIN p_ok pp ON pp.partner_id = d.partner_id)

@@ -87,9 +87,8 @@ class Star:
 class Build:
     """A star together with the quarantine that produced it.
 
-    ``accepted`` holds the accepted distinct raw rows in their raw columns; ``deliveries`` the
-    accepted deliveries of accepted orders with their courier key, for reports that need the
-    courier timestamps the fact does not keep.
+    ``accepted`` holds the accepted distinct raw rows in their raw columns, for reports that
+    need attributes the star does not keep (restaurant and courier cities, courier timestamps).
     """
 
     star: Star
@@ -101,8 +100,14 @@ def _accepted(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col(RULE_COL).isNull())
 
 
-def build(raw: Raw) -> Build:
-    """Judge the raw rows and build the star from the accepted ones."""
+def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
+    """Judge the raw rows and build the star from the accepted ones.
+
+    ``dims_given`` may supply already built (for instance already written) dimensions by
+    table name; they are used as they are instead of being derived again, which both cuts the
+    lineage of the fact and keeps surrogate keys stable across incremental loads.
+    """
+    given = dims_given or {}
     spark = raw.raw_orders.sparkSession
     distinct = distinct_rows(raw)
 
@@ -111,10 +116,10 @@ def build(raw: Raw) -> Build:
     partners = judge_master("raw_delivery_partners", distinct.raw_delivery_partners)
     ok_customers, ok_restaurants, ok_partners = map(_accepted, (customers, restaurants, partners))
 
-    dim_customer = dims.dim_customer(ok_customers)
-    dim_restaurant = dims.dim_restaurant(ok_restaurants)
-    dim_partner = dims.dim_delivery_partner(ok_partners)
-    dim_location = dims.dim_location(ok_customers, ok_restaurants)
+    dim_customer = given["dim_customer"] if "dim_customer" in given else dims.dim_customer(ok_customers)
+    dim_restaurant = given["dim_restaurant"] if "dim_restaurant" in given else dims.dim_restaurant(ok_restaurants)
+    dim_partner = given["dim_delivery_partner"] if "dim_delivery_partner" in given else dims.dim_delivery_partner(ok_partners)
+    dim_location = given["dim_location"] if "dim_location" in given else dims.dim_location(ok_customers, ok_restaurants)
 
     customer_lookup = dim_customer.select("customer_id", "customer_key", "city").join(
         dim_location, "city"
@@ -122,7 +127,7 @@ def build(raw: Raw) -> Build:
     restaurant_lookup = dim_restaurant.select("restaurant_id", "restaurant_key", "commission_rate")
     orders = judge_orders(distinct.raw_orders, customer_lookup, restaurant_lookup)
     ok_orders = _accepted(orders)
-    dim_status = dims.dim_order_status(ok_orders)
+    dim_status = given["dim_order_status"] if "dim_order_status" in given else dims.dim_order_status(ok_orders)
 
     deliveries = judge_deliveries(
         distinct.raw_deliveries,
@@ -167,7 +172,7 @@ def build(raw: Raw) -> Build:
         ],
     )
     star = Star(
-        dim_date=dims.dim_date(spark),
+        dim_date=given["dim_date"] if "dim_date" in given else dims.dim_date(spark),
         dim_customer=dim_customer,
         dim_restaurant=dim_restaurant,
         dim_delivery_partner=dim_partner,
