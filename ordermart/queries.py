@@ -291,3 +291,39 @@ def approx_top_restaurants(spark: SparkSession, path: str) -> DataFrame:
 
 def stratified_order_sample(spark: SparkSession, path: str) -> DataFrame:
     return analyses.stratified_order_sample(_star(spark, path))
+
+
+# -- segmentation and learned models -----------------------------------------------------------
+
+
+def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.operators.segments import kmeans_segments
+
+    scratch_path(spark, "segments")
+    return kmeans_segments(analyses.customer_rfm(_star(spark, path)))
+
+
+def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.operators import models
+
+    return models.delivery_time_model(_build(spark, path))
+
+
+def late_delivery_classifier(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.operators import models
+
+    return models.late_delivery_classifier(_build(spark, path))
+
+
+def cancellation_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.operators import models
+
+    return models.cancellation_risk_model(_build(spark, path)).select("order_id", "cancel_probability")
+
+
+def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.operators import models
+
+    return models.customer_churn_model(_build(spark, path)).select(
+        "customer_id", "month", "churn_probability"
+    )
