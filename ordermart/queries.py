@@ -327,3 +327,87 @@ def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
     return models.customer_churn_model(_build(spark, path)).select(
         "customer_id", "month", "churn_probability"
     )
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+
+def export_glob(path: str, table: str) -> str:
+    """A file-stream source path for one export; file streams list folders or globs."""
+    return f"{path.rstrip('/')}/{table}*.parquet"
+
+
+def _stream_fact_job(spark: SparkSession, path: str) -> str:
+    from ordermart.streaming.order_stream import run_order_stream
+
+    out = scratch_path(spark, "stream")
+    run_order_stream(
+        spark,
+        export_glob(path, "raw_orders"),
+        export_glob(path, "raw_deliveries"),
+        read_raw(spark, path),
+        out,
+        f"{out}/_checkpoint",
+    )
+    return out
+
+
+STREAM_FACT_COLUMNS = [
+    "order_id",
+    "order_date_key",
+    "order_ts",
+    "net_order_value_inr",
+    "commission_inr",
+    "delivery_minutes",
+    "delivery_variance_minutes",
+    "is_on_time",
+    "customer_rating",
+]
+
+
+def stream_fact_order(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import current_fact
+
+    return current_fact(spark, _stream_fact_job(spark, path)).select(*STREAM_FACT_COLUMNS)
+
+
+def stream_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import current_monthly_kpis
+
+    return current_monthly_kpis(spark, _stream_fact_job(spark, path))
+
+
+def stream_late_delivery_alerts(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import current_alerts
+
+    return current_alerts(spark, _stream_fact_job(spark, path))
+
+
+def stream_partner_sessions(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import current_sessions
+
+    return current_sessions(spark, _stream_fact_job(spark, path))
+
+
+def stream_raw_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import current_quarantine
+
+    return current_quarantine(spark, _stream_fact_job(spark, path))
+
+
+def stream_city_hourly_orders(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import run_city_hourly_orders
+
+    out = scratch_path(spark, "city-hourly")
+    return run_city_hourly_orders(
+        spark, export_glob(path, "raw_orders"), read_raw(spark, path), out, f"{out}/_checkpoint"
+    ).drop("batch_id")
+
+
+def stream_restaurant_sliding_load(spark: SparkSession, path: str) -> DataFrame:
+    from ordermart.streaming.order_stream import run_restaurant_sliding_load
+
+    out = scratch_path(spark, "sliding-load")
+    return run_restaurant_sliding_load(
+        spark, export_glob(path, "raw_orders"), read_raw(spark, path), out, f"{out}/_checkpoint"
+    ).drop("batch_id")

@@ -1,0 +1,39 @@
+"""An append-only log of keyed row versions, written once per micro-batch.
+
+Each micro-batch writes its rows to ``<path>/batch_id=<n>/``, replacing that folder if the
+batch is replayed after a failure, so a replay never duplicates anything. A row either carries
+the new version of its key or is a tombstone (``_deleted``). The current table is, per key,
+the version from the highest batch id; rows of batches above a given id are ignored, which
+keeps a replayed batch from seeing its own earlier partial attempt. ``latest`` is a partial
+aggregate (``max_by``) per key, so no key's versions are ever gathered in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return log if upto is None else log.filter(F.col("batch_id") <= upto)
+
+
+def latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the columns of its newest version; tombstoned keys are dropped."""
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return newest.select(*keys, "_v.*").filter(~F.col("_deleted")).drop("_deleted")
+
+
+def current(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    log = read_log(spark, path, upto)
+    return None if log is None else latest(log, keys)
