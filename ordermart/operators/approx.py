@@ -1,7 +1,7 @@
 """Approximate aggregates for very large order volumes, and a reproducible stratified sample.
 
 * Percentiles use ``percentile_approx`` (a mergeable quantile sketch per group): constant
-  memory per group however many rows it holds.
+  memory per group however many rows it holds; small groups get the exact value instead.
 * Distinct counts use ``approx_count_distinct`` (HyperLogLog++), also a mergeable sketch.
 * Heavy hitters keep one partial count per (map task, key) before the shuffle, so the shuffle
   carries at most one row per restaurant per task; the threshold is applied to the totals.
@@ -18,13 +18,26 @@ from pyspark.sql import functions as F
 
 
 def approx_percentile_by(
-    df: DataFrame, keys: list[str], value: str, p: float, accuracy: int = 10_000
+    df: DataFrame, keys: list[str], value: str, p: float, accuracy: int = 10_000, exact_below: int = 1_000
 ) -> DataFrame:
-    """Per group of ``keys``: exact row count and the approximate ``p`` quantile of ``value``."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(value).cast("double"), p, accuracy).alias("quantile"),
+    """Per group of ``keys``: exact row count and the ``p`` quantile of ``value``.
+
+    A sketch answers with one of the group's values, not an interpolation between two, which
+    for a handful of rows can miss the interpolated quantile by a whole gap. Groups of at most
+    ``exact_below`` rows therefore get the exact interpolated quantile (bounded work per
+    group); larger groups get the sketch, whose rank error of n / ``accuracy`` is far below the
+    spacing that matters there.
+    """
+    x = F.col(value).cast("double")
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.filter(F.col("n") <= exact_below).select(*keys)
+    exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(x, F.lit(p)).alias("quantile")
+    )
+    sketched = df.join(small, keys, "left_anti").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(x, p, accuracy).alias("quantile")
     )
+    return exact.unionByName(sketched)
 
 
 def approx_distinct_by(df: DataFrame, keys: list[Column | str], value: str, rsd: float = 0.01) -> DataFrame:
