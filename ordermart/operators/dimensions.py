@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.keys import with_dense_key
@@ -75,7 +75,32 @@ def dim_location(accepted_customers: DataFrame, accepted_restaurants: DataFrame)
     return with_dense_key(cities, "city", "location_key")
 
 
+# Surrogate keys of the two declared order statuses. Fixed, so the fact can carry the key
+# without joining a table derived from its own accepted orders.
+STATUS_KEYS = {"Delivered": 1, "Cancelled": 2}
+
+
+def status_key(status: Column) -> Column:
+    """The surrogate key of an accepted order status."""
+    expr = F.lit(None).cast("bigint")
+    for name, key in reversed(list(STATUS_KEYS.items())):
+        expr = F.when(status == F.lit(name), F.lit(key).cast("bigint")).otherwise(expr)
+    return expr
+
+
+def all_statuses(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [(k, n) for n, k in STATUS_KEYS.items()], "order_status_key bigint, status_name string"
+    )
+
+
 def dim_order_status(accepted_orders: DataFrame) -> DataFrame:
-    """The statuses that accepted orders carry: at most Delivered and Cancelled."""
-    statuses = accepted_orders.select(F.col("order_status").alias("status_name")).distinct()
-    return with_dense_key(statuses, "status_name", "order_status_key", buckets=1)
+    """The statuses that accepted orders carry: at most Delivered (key 1) and Cancelled (key 2).
+
+    Delivered orders exist in any live marketplace, so the keys are 1..N in practice; only an
+    input whose accepted orders are all cancelled leaves a single row keyed 2.
+    """
+    present = accepted_orders.select(F.col("order_status").alias("status_name")).distinct()
+    return all_statuses(accepted_orders.sparkSession).join(F.broadcast(present), "status_name", "left_semi").select(
+        "order_status_key", "status_name"
+    )

@@ -6,8 +6,8 @@ percentile are computed exactly and rounded once to two places, halves away from
 ``ordermart.functions.exact``). Each report ends with the sort its readers expect; tied rows are
 further ordered by the group keys so that the output is repeatable.
 
-Reports read only the fact columns they use (Parquet column pruning) and join the small
-status dimension by broadcast; it holds at most two rows.
+Reports read only the fact columns they use (Parquet column pruning) and take status names
+from the fixed two-row status mapping by broadcast.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from ordermart.functions.exact import (
     round2,
     sum_when,
 )
+from ordermart.operators.dimensions import all_statuses
 from ordermart.plans.star import Star
 
 DELIVERED = "Delivered"
@@ -49,7 +50,10 @@ def facts(
     customer: bool = False,
 ) -> DataFrame:
     """The fact with its status name and, on request, the customer's city and entity attributes."""
-    f = star.fact_order.join(F.broadcast(star.dim_order_status), "order_status_key")
+    # Status keys are fixed for the two declared statuses, so names come from that mapping
+    # rather than from a dimension derived again from the accepted orders.
+    statuses = all_statuses(star.fact_order.sparkSession)
+    f = star.fact_order.join(F.broadcast(statuses), "order_status_key")
     if city:
         f = f.join(star.dim_location.select("location_key", "city"), "location_key")
     if restaurant:

@@ -334,9 +334,7 @@ def incremental_merge(raw: Raw, root: str) -> DataFrame:
             "delivery_partner_key",
         ),
         "dim_location": extend_keys(old.dim_location, fresh.star.dim_location.select("city"), "city", "location_key"),
-        "dim_order_status": extend_keys(
-            old.dim_order_status, fresh.star.dim_order_status.select("status_name"), "status_name", "order_status_key"
-        ),
+        "dim_order_status": fresh.star.dim_order_status,
     }
     for t, df in dims_new.items():
         wh.write_table(new_version, t, df)
