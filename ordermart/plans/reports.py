@@ -26,7 +26,7 @@ from ordermart.functions.exact import (
     round2,
     sum_when,
 )
-from ordermart.operators.dimensions import all_statuses
+from ordermart.operators.dimensions import STATUS_KEYS, all_statuses
 from ordermart.plans.star import Star
 
 DELIVERED = "Delivered"
@@ -79,7 +79,10 @@ def facts(
 
 
 def delivered_facts(star: Star, **attrs: bool) -> DataFrame:
-    return facts(star, **attrs).filter(is_delivered())
+    """Facts of delivered orders. The filter is on the fact's own status key, so it reaches the
+    Parquet scan of a stored fact (row-group pruning) before any join."""
+    delivered = star.fact_order.filter(F.col("order_status_key") == F.lit(STATUS_KEYS[DELIVERED]))
+    return facts(Star(**{**star.tables(), "fact_order": delivered}), **attrs)
 
 
 def status_coverage(star: Star) -> DataFrame:

@@ -109,3 +109,45 @@ def test_stream_with_restarts_equals_batch(spark, workdir):
     assert _rows(order_stream.current_monthly_kpis(spark, out), None) == _rows(reports.monthly_kpis(b.star))
     sessions = order_stream.current_sessions(spark, out)
     assert sessions.agg(F.sum("deliveries")).first()[0] == b.accepted.raw_deliveries.count()
+
+
+def test_stream_outputs_equal_batch_definitions(spark, workdir):
+    from ordermart.functions.exact import MICROS_PER_MINUTE, micros_between
+
+    path = data_dir("sf0.001")
+    raw = read_raw(spark, path)
+    _split(spark.read.parquet(f"{path}/raw_orders.parquet"), f"{workdir}/o", 3)
+    _split(spark.read.parquet(f"{path}/raw_deliveries.parquet"), f"{workdir}/d", 3)
+    b = build(raw)
+    out = f"{workdir}/fact"
+    order_stream.run_order_stream(spark, f"{workdir}/o", f"{workdir}/d", raw, out, f"{workdir}/c0", 1)
+    acc_d = b.accepted.raw_deliveries
+    want_sessions = order_stream.sessions_of(acc_d)
+    assert _rows(order_stream.current_sessions(spark, out)) == _rows(want_sessions)
+    acc_o = b.accepted.raw_orders
+    late = (
+        acc_o.filter("order_status = 'Delivered'")
+        .join(acc_d, "order_id")
+        .filter(micros_between("order_ts", "delivered_ts") > (F.col("promised_minutes").cast("bigint") + 15) * F.lit(MICROS_PER_MINUTE))
+    )
+    alerts = order_stream.current_alerts(spark, out)
+    assert sorted(r.order_id for r in alerts.collect()) == sorted(r.order_id for r in late.collect())
+
+    cities = b.star.dim_customer.select("customer_id", "city")
+    hourly = order_stream.run_city_hourly_orders(spark, f"{workdir}/o", raw, f"{workdir}/h", f"{workdir}/c1", 1)
+    want_hourly = (
+        acc_o.join(cities, "customer_id")
+        .groupBy("city", F.date_trunc("hour", "order_ts").cast("timestamp_ntz").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    assert _rows(hourly, ["city", "window_start", "orders"]) == _rows(want_hourly)
+    sliding = order_stream.run_restaurant_sliding_load(spark, f"{workdir}/o", raw, f"{workdir}/s", f"{workdir}/c2", 1)
+    quarter = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("order_ts").cast("timestamp")) / 900) * 900)
+    starts = acc_o.select(
+        "restaurant_id", "order_status",
+        F.explode(F.array(*[quarter - F.expr(f"INTERVAL {15 * k} MINUTES") for k in range(4)])).alias("ws"),
+    )
+    want_sliding = starts.groupBy("restaurant_id", F.col("ws").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status") == "Cancelled").alias("cancelled_orders")
+    )
+    assert _rows(sliding, ["restaurant_id", "window_start", "orders", "cancelled_orders"]) == _rows(want_sliding)
