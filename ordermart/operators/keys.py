@@ -3,8 +3,9 @@
 A global ``row_number()`` moves every row into one partition, and
 ``monotonically_increasing_id`` is neither dense nor stable across reruns. Instead each row is
 hashed into one of ``buckets`` groups by its natural key; rows are numbered inside their bucket
-in natural-key order, and each bucket is offset by the running total of the counts of the
-buckets before it. The offsets table has at most ``buckets`` rows, which bounds the broadcast.
+in natural-key order (one shuffle, by bucket), each bucket's count is read off the same
+partitions, and each bucket is offset by the running total of the counts of the buckets before
+it. The offsets table has at most ``buckets`` rows, which bounds the broadcast.
 The same input always gives the same keys, whatever its partitioning.
 """
 
@@ -25,16 +26,17 @@ def with_dense_key(
     fixed even if the natural key repeats.
     """
     others = [c for c in df.columns if c != natural_key]
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(natural_key)), F.lit(buckets)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
     within = Window.partitionBy("_bucket").orderBy(
         F.col(natural_key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]
     )
-    keyed = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        key_name, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
+    numbered = df.withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.col(natural_key)), F.lit(buckets))
+    ).withColumn("_rn", F.row_number().over(within))
+    # The rows are already partitioned by bucket, so counting them needs no further shuffle.
+    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+        key_name, (F.col("_offset") + F.col("_rn")).cast("bigint")
     )
     return keyed.select(key_name, *df.columns)

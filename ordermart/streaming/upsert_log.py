@@ -6,6 +6,12 @@ the new version of its key or is a tombstone (``_deleted``). The current table i
 the version from the highest batch id; rows of batches above a given id are ignored, which
 keeps a replayed batch from seeing its own earlier partial attempt. ``latest`` is a partial
 aggregate (``max_by``) per key, so no key's versions are ever gathered in one place.
+
+Compaction folds every version up to batch ``n`` into one base snapshot
+(``<path>/_base/base_id=<n>/``, committed by a row in ``<path>/_base_commits``). Readers start
+from the newest committed base at or below the batch they read up to and add only the later
+batch folders, so the small files of superseded batches are no longer read. Nothing is
+deleted; folders starting with ``_`` are invisible to the batch listing.
 """
 
 from __future__ import annotations
@@ -23,12 +29,35 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return log if upto is None else log.filter(F.col("batch_id") <= upto)
+
+
+def _base_id(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    commits = _read(spark, f"{path}/_base_commits")
+    if commits is None:
+        return None
+    if upto is not None:
+        commits = commits.filter(F.col("base_id") <= upto)
+    return commits.agg(F.max("base_id")).first()[0]
+
+
+def read_log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
+    """Every version up to batch ``upto``: the newest base at or below it plus later batches."""
+    batches = _read(spark, path)
+    base_id = _base_id(spark, path, upto)
+    if batches is not None and upto is not None:
+        batches = batches.filter(F.col("batch_id") <= upto)
+    if base_id is None:
+        return batches
+    base = spark.read.parquet(f"{path}/_base/base_id={base_id}").withColumn("batch_id", F.lit(base_id))
+    if batches is None:
+        return base
+    later = batches.filter(F.col("batch_id") > base_id)
+    return base.unionByName(later, allowMissingColumns=True)
 
 
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,3 +70,31 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
 def current(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
     log = read_log(spark, path, upto)
     return None if log is None else latest(log, keys)
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    upto: int,
+    keys: list[str] | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
+    """Fold all versions up to batch ``upto`` into a base snapshot and commit it.
+
+    With ``keys`` the base keeps only each key's current version (tombstoned keys vanish);
+    without, every row is kept (an append-only log such as raw events).
+    """
+    log = read_log(spark, path, upto)
+    if log is None:
+        return
+    if keys:
+        rows = latest(log, keys).withColumn("_deleted", F.lit(False))
+    else:
+        rows = log.drop("batch_id")
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/_base/base_id={upto}")
+    spark.createDataFrame([(upto,)], "base_id long").coalesce(1).write.mode("append").parquet(
+        f"{path}/_base_commits"
+    )

@@ -98,8 +98,9 @@ def test_stream_with_restarts_equals_batch(spark, workdir):
     _split(spark.read.parquet(f"{path}/raw_orders.parquet"), f"{workdir}/o", 4)
     _split(spark.read.parquet(f"{path}/raw_deliveries.parquet"), f"{workdir}/d", 4)
     out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
-    assert not order_stream.run_order_stream(spark, f"{workdir}/o", f"{workdir}/d", raw, out, ckpt, 1, max_batches=3)
-    assert order_stream.run_order_stream(spark, f"{workdir}/o", f"{workdir}/d", raw, out, ckpt, 1)
+    args = (spark, f"{workdir}/o", f"{workdir}/d", raw, out, ckpt, 1)
+    assert not order_stream.run_order_stream(*args, max_batches=3, compact_every=2)
+    assert order_stream.run_order_stream(*args, compact_every=2)
     b = build(raw)
     assert _rows(order_stream.current_fact(spark, out), MERGE_COLS) == _rows(b.star.fact_order, MERGE_COLS)
     want_q = b.quarantine.filter(F.col("table_name").isin("raw_orders", "raw_deliveries"))
