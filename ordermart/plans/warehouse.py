@@ -26,12 +26,13 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.dimensions import all_statuses
 from ordermart.operators.keys import with_dense_key
 from ordermart.plans import reports
-from ordermart.plans.star import STAR_TABLES, Build, Star, build
+from ordermart.plans.star import STAR_TABLES, Star, build
 from ordermart.sources.raw import RAW_TABLES, Raw, conform, raw_from_frames
 
 MONTH_COL = "order_month"
@@ -208,17 +209,24 @@ def build_schema_only(spark: SparkSession) -> DataFrame:
 
 
 def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
-    """Write every star table not in ``skip``; the fact is built from the written dimensions."""
+    """Write every star table not in ``skip``, then commit.
+
+    The entity and city dimensions are written first; the fact is built against the written
+    dimensions (so their numbering runs once), and the status dimension is read off the written
+    fact's status keys instead of judging the orders a second time.
+    """
     fresh = build(raw).star.tables()
-    for t in STAR_TABLES:
-        if t == "fact_order" or t in skip:
-            continue
-        wh.write_table(version, t, fresh[t])
+    entity = [t for t in STAR_TABLES if t not in ("fact_order", "dim_order_status")]
+    for t in entity:
+        if t not in skip:
+            wh.write_table(version, t, fresh[t])
+    written = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in entity}
     if "fact_order" not in skip:
-        written = {
-            t: wh.spark.read.parquet(wh.table_path(version, t)) for t in STAR_TABLES if t != "fact_order"
-        }
         wh.write_table(version, "fact_order", build(raw, written).star.fact_order)
+    if "dim_order_status" not in skip:
+        present = wh.spark.read.parquet(wh.table_path(version, "fact_order")).select("order_status_key").distinct()
+        statuses = all_statuses(wh.spark).join(F.broadcast(present), "order_status_key", "left_semi")
+        wh.write_table(version, "dim_order_status", statuses.select("order_status_key", "status_name"))
     wh.commit(version)
 
 

@@ -299,7 +299,6 @@ def stratified_order_sample(spark: SparkSession, path: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
     from ordermart.operators.segments import kmeans_segments
 
-    scratch_path(spark, "segments")
     return kmeans_segments(analyses.customer_rfm(_star(spark, path)))
 
 
