@@ -68,3 +68,44 @@ def test_mean_minutes_is_exact(spark):
     assert df.agg(mean_minutes2(F.col("u")).alias("m")).first().m == Decimal("0.50")
     half = spark.createDataFrame([(300_000,), (300_000,)], "u bigint")  # 0.005 minutes each
     assert half.agg(mean_minutes2(F.col("u")).alias("m")).first().m == Decimal("0.01")
+
+
+def test_aggregates_match_decimal_brute_force(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(20250601)
+    rows, groups = [], {}
+    for g in range(300):
+        n = rng.choice([1, 2, 3, 7, 10, 41])
+        vals = [Decimal(rng.randint(-5000, 500000)) / 100 for _ in range(n)]
+        flags = [rng.random() < 0.37 for _ in range(n)]
+        groups[g] = (vals, flags)
+        rows += [(g, v, f) for v, f in zip(vals, flags)]
+    df = spark.createDataFrame(rows, "g int, x decimal(10,2), ok boolean")
+    got = {
+        r.g: r
+        for r in df.groupBy("g").agg(
+            mean2("x").alias("m"),
+            pct2(F.count_if("ok"), F.count(F.lit(1))).alias("r"),
+            pctl2("x", 0.9).alias("p90"),
+            pctl2("x", 0.5).alias("p50"),
+            pctl2("x", 0.99).alias("p99"),
+        ).collect()
+    }
+
+    def q2(d):
+        return d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    def pctl(vals, p):
+        v = sorted(vals)
+        h = Decimal(str(p)) * (len(v) - 1)
+        lo = int(h)
+        hi = min(lo + 1, len(v) - 1)
+        return q2(v[lo] + (h - lo) * (v[hi] - v[lo]))
+
+    for g, (vals, flags) in groups.items():
+        r = got[g]
+        assert r.m == q2(sum(vals) / len(vals))
+        assert r.r == q2(Decimal(100 * sum(flags)) / len(flags))
+        assert (r.p50, r.p90, r.p99) == (pctl(vals, 0.5), pctl(vals, 0.9), pctl(vals, 0.99))
