@@ -180,21 +180,6 @@ def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
     return Build(star=star, accepted=accepted, quarantine=quarantine)
 
 
-def entity_dimensions(raw: Raw) -> dict[str, DataFrame]:
-    """The customer, restaurant, courier and city dimensions of ``raw`` (lazy)."""
-    distinct = distinct_rows(raw)
-    ok = {
-        t: _accepted(judge_master(t, getattr(distinct, t)))
-        for t in ("raw_customers", "raw_restaurants", "raw_delivery_partners")
-    }
-    return {
-        "dim_customer": dims.dim_customer(ok["raw_customers"]),
-        "dim_restaurant": dims.dim_restaurant(ok["raw_restaurants"]),
-        "dim_delivery_partner": dims.dim_delivery_partner(ok["raw_delivery_partners"]),
-        "dim_location": dims.dim_location(ok["raw_customers"], ok["raw_restaurants"]),
-    }
-
-
 def build_star(raw: Raw) -> Star:
     """The star schema over the accepted rows of ``raw``."""
     return build(raw).star
