@@ -28,8 +28,9 @@ from ordermart.llm.words import pieces
 REMEMBERED_WORDS = 1_000_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(2**63)
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+#: White space beside white space or at an end, where a space may belong to more than one word.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_UNEVEN = re.compile(r"\s\s|^\s|\s$")
 
 
 class Encoder:
@@ -41,27 +42,43 @@ class Encoder:
 
     def __init__(self, file: str, kind: str):
         self.tokenizer = Tokenizer.from_file(file)
-        self.kind = kind
+        self.kind = np.dtype(kind)
         self.known: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder()
+        # A character of a byte-level token stands for one byte; added tokens are written as they are.
+        self.widths = np.zeros(max([*self.tokenizer.get_vocab().values(), *added]) + 1, dtype=np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.widths[i] = len(token.encode() if i in added else token)
+
+    def _codes(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, dtype=self.kind) for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        """Encode new words, all at once and each after a space."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(code.ids, dtype=self.kind).tobytes()
+        ids = self._codes([" " + " ".join(words)])[0]
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        upto = np.cumsum(self.widths[ids])
+        cuts = np.searchsorted(upto, ends)
+        code, width, start = ids.tobytes(), self.kind.itemsize, 0
+        for word, end in zip(words, ((cuts + 1) * width).tolist(), strict=True):
+            self.known[word] = code[start:end]
+            start = end
 
     def encode(self, text: str) -> bytes:
+        last = ""
         if _UNEVEN.search(text):
-            words = _CUT.split(text)
+            first, *words = _CUT.split(text)
+            words, last = [word[1:] for word in words[:-1]], "".join(words[-1:])
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        get = self.known.get
-        out = [get(word) for word in words]
+            first, *words = text.split(" ")
+        out = list(map(self.known.get, words))
         if None in out:
             self._learn(list({word for word, code in zip(words, out, strict=True) if code is None}))
-            out = [code if code is not None else self.known[word] for word, code in zip(words, out, strict=True)]
-        return b"".join(out)
+            out = [self.known[word] if code is None else code for word, code in zip(words, out, strict=True)]
+        first, last = (ids.tobytes() for ids in self._codes([first, last]))
+        return b"".join([first, *out, last])
 
 
 @functools.cache
