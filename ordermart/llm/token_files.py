@@ -25,12 +25,18 @@ from tokenizers import Tokenizer
 from ordermart.llm.words import pieces
 
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(2**63)
-#: White space beside white space or at an end, where a space may belong to more than one word.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+_ENDS = (",", ".")
+_SPACES = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+
+
+def _runs_on(text: str) -> bool:
+    """Whether a run of white space has a space inside, where text can't be cut."""
+    kinds = [space for space in _SPACES if space in text]
+    return text[-1:] == " " and text[-2:-1].isspace() or any(f"{a} {b}" in text for a in kinds for b in kinds)
 
 
 class Encoder:
@@ -49,36 +55,49 @@ class Encoder:
         self.widths = np.zeros(max([*self.tokenizer.get_vocab().values(), *added]) + 1, dtype=np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.widths[i] = len(token.encode() if i in added else token)
+        self.ends = {end: self._codes([end])[0].tobytes() for end in _ENDS}
 
     def _codes(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(code.ids, dtype=self.kind) for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, all at once and each after a space."""
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words after a space, all at once where they have no white space at an end.
+
+        A comma or full stop after a letter is a token of its own, so the word before it is looked
+        up or learned without it.
+        """
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        ids = self._codes([" " + " ".join(words)])[0]
-        ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        upto = np.cumsum(self.widths[ids])
-        cuts = np.searchsorted(upto, ends)
-        code, width, start = ids.tobytes(), self.kind.itemsize, 0
-        for word, end in zip(words, ((cuts + 1) * width).tolist(), strict=True):
-            self.known[word] = code[start:end]
-            start = end
+        ended = [word for word in words if word[-1:] in _ENDS and word[-2:-1].isalpha() and word[-2] < "\u0250"]
+        new = (words.difference(ended) | {word[:-1] for word in ended}).difference(self.known)
+        joined = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
+        if joined:
+            ids = self._codes([" " + " ".join(joined)])[0]
+            ends = np.cumsum([len(word.encode()) + 1 for word in joined])
+            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends)
+            code, width, start = ids.tobytes(), self.kind.itemsize, 0
+            for word, end in zip(joined, ((cuts + 1) * width).tolist(), strict=True):
+                self.known[word] = code[start:end]
+                start = end
+        rest = list(new.difference(joined))
+        for word, ids in zip(rest, self._codes([" " + word for word in rest]), strict=True):
+            self.known[word] = ids.tobytes()
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.ends[word[-1]]
 
     def encode(self, text: str) -> bytes:
         last = ""
-        if _UNEVEN.search(text):
+        if _runs_on(text):
             first, *words = _CUT.split(text)
             words, last = [word[1:] for word in words[:-1]], "".join(words[-1:])
         else:
             first, *words = text.split(" ")
         out = list(map(self.known.get, words))
         if None in out:
-            self._learn(list({word for word, code in zip(words, out, strict=True) if code is None}))
+            self._learn({word for word, code in zip(words, out, strict=True) if code is None})
             out = [self.known[word] if code is None else code for word, code in zip(words, out, strict=True)]
-        first, last = (ids.tobytes() for ids in self._codes([first, last]))
-        return b"".join([first, *out, last])
+        first = self._codes([first])[0].tobytes()
+        return b"".join([first, *out, self._codes([last])[0].tobytes() if last else b""])
 
 
 @functools.cache
