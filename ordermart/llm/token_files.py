@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from ordermart.llm.words import pieces
 
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 700_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(2**63)
 _CUT = re.compile(r"(?<=\S)(?= \S)")
