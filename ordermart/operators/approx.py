@@ -1,7 +1,7 @@
 """Approximate aggregates for very large order volumes, and a reproducible stratified sample.
 
-* Percentiles use ``percentile_approx`` (a mergeable quantile sketch per group): constant
-  memory per group however many rows it holds; small groups get the exact value instead.
+* Percentiles count values in buckets of one percent of their size: a partial aggregate with a
+  bounded number of buckets per group, however many rows the group holds.
 * Distinct counts use ``approx_count_distinct`` (HyperLogLog++), also a mergeable sketch.
 * Heavy hitters keep one partial count per (map task, key) before the shuffle, so the shuffle
   carries at most one row per restaurant per task; the threshold is applied to the totals.
@@ -13,31 +13,36 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_percentile_by(
-    df: DataFrame, keys: list[str], value: str, p: float, accuracy: int = 10_000, exact_below: int = 1_000
-) -> DataFrame:
+def approx_percentile_by(df: DataFrame, keys: list[str], value: str, p: float, error: float = 0.01) -> DataFrame:
     """Per group of ``keys``: exact row count and the ``p`` quantile of ``value``.
 
-    A sketch answers with one of the group's values, not an interpolation between two, which
-    for a handful of rows can miss the interpolated quantile by a whole gap. Groups of at most
-    ``exact_below`` rows therefore get the exact interpolated quantile (bounded work per
-    group); larger groups get the sketch, whose rank error of n / ``accuracy`` is far below the
-    spacing that matters there.
+    Values are counted in buckets whose width is ``error`` of their size, each with its mean. The
+    two values around the quantile's rank are then known to that error, and the quantile is
+    interpolated between them as in an exact computation. One pass serves groups of every size,
+    and a group leaves at most a few thousand buckets. NULL values count as rows only.
     """
     x = F.col(value).cast("double")
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.filter(F.col("n") <= exact_below).select(*keys)
-    exact = df.join(small, keys, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(x, F.lit(p)).alias("quantile")
-    )
-    sketched = df.join(small, keys, "left_anti").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(x, p, accuracy).alias("quantile")
+    width = F.lit(math.log1p(error))
+    bucket = F.signum(x) * F.floor(F.log1p(F.abs(x) * 1000) / width)
+    cells = df.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(x).alias("_values"), F.avg(x).alias("_mean")
     )
-    return exact.unionByName(sketched)
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_values").over(group.orderBy("_bucket"))
+    cells = cells.withColumns({"_upto": upto, "_rank": (F.sum("_values").over(group) - 1) * F.lit(p)})
+
+    def at(rank: Column) -> Column:
+        inside = (F.col("_upto") > rank) & (F.col("_upto") - F.col("_values") <= rank)
+        return F.max(F.when(inside, F.col("_mean")))
+
+    low, high, part = at(F.floor("_rank")), at(F.ceil("_rank")), F.max(F.col("_rank") - F.floor("_rank"))
+    return cells.groupBy(*keys).agg(F.sum("_rows").alias("n"), (low + (high - low) * part).alias("quantile"))
 
 
 def approx_distinct_by(df: DataFrame, keys: list[Column | str], value: str, rsd: float = 0.01) -> DataFrame:

@@ -50,8 +50,12 @@ def _means(assigned: DataFrame, k: int, old: list[list[float]]) -> list[list[flo
     return new
 
 
-def kmeans_segments(rfm: DataFrame, k: int = 5, seed: int = 11, max_steps: int = 200) -> DataFrame:
-    """Assign every customer of ``rfm`` to one of ``k`` segments at a k-means fixed point."""
+def kmeans_segments(rfm: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
+    """Assign every customer of ``rfm`` to one of ``k`` segments at a k-means fixed point.
+
+    Steps go on until the centers stay where they are. Raises RuntimeError if rounding makes them
+    come back to earlier ones instead.
+    """
     checkpoint_root(rfm.sparkSession)
     z = standardize(rfm.checkpoint()).checkpoint()
     distinct_points = z.select(*[f"z_{c}" for c in FEATURES]).distinct().limit(k).count()
@@ -61,7 +65,12 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, seed: int = 11, max_steps: int =
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features").transform(z)
     model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_steps):
+    seen: set[tuple] = set()
+    while True:
+        state = tuple(map(tuple, centers))
+        if state in seen:
+            raise RuntimeError("the segments have no fixed point from these centers")
+        seen.add(state)
         assigned = _assign(z, centers).checkpoint()
         used = {r.segment for r in assigned.select("segment").distinct().collect()}
         if len(used) < k_eff:
@@ -78,4 +87,3 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, seed: int = 11, max_steps: int =
         if all(abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)):
             return assigned.select("customer_id", "segment")
         centers = new
-    return _assign(z, centers).select("customer_id", "segment")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.exact import (
     count_when,
+    div_round_half_up,
     iso_day_of_week,
     mean2,
     mean_minutes2,
@@ -365,9 +366,10 @@ def cohort_revenue_retention(star: Star) -> DataFrame:
     base = F.max(
         F.when(F.col("months_since_first_order") == 0, F.col("net_order_value_inr"))
     ).over(Window.partitionBy("cohort_month"))
-    pct = F.round(
-        F.try_divide(F.col("net_order_value_inr") * F.lit(100), F.when(base != 0, base)), 2
-    ).cast("decimal(20,2)")
+    # Both amounts in hundredths, so that the only rounding is the last one.
+    value = F.col("net_order_value_inr").cast("decimal(20,2)") * 10_000 * F.signum(base).cast("int")
+    share = div_round_half_up(value * 100, F.abs(base).cast("decimal(20,2)") * 100)
+    pct = F.when(base != 0, share / 100).cast("decimal(20,2)")
     return cells.select(
         "cohort_month",
         "months_since_first_order",
@@ -620,12 +622,12 @@ def late_arrival_profile(raw: Raw, bucket_width: int = 1 << 16) -> DataFrame:
     )
 
 
-def approx_city_delivery_p90(star: Star, accuracy: int = 10_000) -> DataFrame:
+def approx_city_delivery_p90(star: Star) -> DataFrame:
     """Approximate 90th-percentile delivery minutes per customer city, with exact counts."""
     from ordermart.operators.approx import approx_percentile_by
 
     rows = delivered_facts(star, city=True).filter(F.col("delivery_minutes").isNotNull())
-    return approx_percentile_by(rows, ["city"], "delivery_minutes", 0.9, accuracy).select(
+    return approx_percentile_by(rows, ["city"], "delivery_minutes", 0.9).select(
         "city", F.col("n").alias("deliveries"), F.col("quantile").alias("p90_minutes_approx")
     )
 

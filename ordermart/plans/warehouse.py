@@ -7,20 +7,22 @@ small commit log, all written by Spark itself:
 
 ``<root>/versions/v=<id>/<table>/``  one folder per table; the fact is partitioned by month
 ``<root>/_progress/``                one row per table whose write finished: (version, table_name)
-``<root>/_manifest/``                per committed version, the folders that make up each table
-``<root>/_commits/``                 one row per committed version; written last
+``<root>/_commits/``                 one row per committed version with the folders of its tables;
+                                     written last, so a version is published whole or not at all
 
-Readers take the newest committed version and read exactly the folders its manifest lists, so
+Readers take the newest committed version and read exactly the folders its commit row lists, so
 they see the old star or the new one, never a mix; a failed run leaves no commit row and stays
-invisible. A stopped refresh is resumed by reusing the tables its progress log lists (the build
-is deterministic, so they equal a fresh write) and writing the rest. The incremental merge
+invisible. A stopped refresh of the same input is resumed by reusing the tables its progress log
+lists (the build is deterministic, so they equal a fresh write) and writing the rest. Rejected
+rows are written first, to the version's ``quarantine`` folder, and never stop a refresh. The incremental merge
 writes only the fact months whose content changed and lists the untouched month folders of the
-previous version in its manifest.
+previous version in its commit row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import uuid
 from functools import reduce
@@ -124,20 +126,21 @@ class Warehouse:
             return set()
         return {r.table_name for r in log.filter(F.col("version") == version).select("table_name").collect()}
 
-    def incomplete(self) -> str | None:
-        """The newest version with finished tables but no commit, if any."""
+    def incomplete(self, mark: str) -> str | None:
+        """The newest refresh of the input ``mark`` with finished tables but no commit, if any."""
         log = self._log("_progress")
         if log is None:
             return None
         done = set(self.committed())
         started = sorted({r.version for r in log.select("version").distinct().collect()} - done)
         newest_commit = max(done) if done else ""
-        started = [v for v in started if v > newest_commit]
+        started = [v for v in started if v > newest_commit and v.endswith(f"-{mark}")]
         return started[-1] if started else None
 
     # -- versions -------------------------------------------------------------------------
-    def new_version(self) -> str:
-        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def new_version(self, mark: str) -> str:
+        """A version name that sorts by time and ends with what the run works on."""
+        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}-{mark}"
 
     def table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/v={version}/{table}"
@@ -162,29 +165,25 @@ class Warehouse:
 
     def fact_months(self, version: str) -> list[str]:
         """Month folders of a version's own fact write."""
-        try:
-            df = self.spark.read.parquet(self.table_path(version, "fact_order"))
-        except AnalysisException:
-            return []
-        return sorted(r[0] for r in df.select(MONTH_COL).distinct().collect())
+        return sorted(r[0] for r in self.written_fact(version).select(MONTH_COL).distinct().collect())
+
+    def written_fact(self, version: str) -> DataFrame:
+        """A version's own fact write; without accepted orders it has no rows and no month."""
+        schema = build_schema_only(self.spark).schema.add(MONTH_COL, "string")
+        return self.spark.read.schema(schema).parquet(self.table_path(version, "fact_order"))
 
     def commit(self, version: str, fact_paths: list[str] | None = None) -> None:
-        """Record the folders of every table, then the commit row that publishes the version."""
-        rows = [(version, t, self.table_path(version, t)) for t in STAR_TABLES if t != "fact_order"]
+        """Write the one row that publishes the version, with the folders of every table."""
+        folders = {t: [self.table_path(version, t)] for t in STAR_TABLES if t != "fact_order"}
         if fact_paths is None:
             fact_paths = [
                 f"{self.table_path(version, 'fact_order')}/{MONTH_COL}={m}" for m in self.fact_months(version)
             ]
-        rows += [(version, "fact_order", p) for p in fact_paths]
-        self._append("_manifest", rows, "version string, table_name string, path string")
-        self._append("_commits", [(version, dt.datetime.now().isoformat())], "version string, committed_at string")
+        row = (version, dt.datetime.now().isoformat(), folders | {"fact_order": fact_paths})
+        self._append("_commits", [row], "version string, committed_at string, folders map<string,array<string>>")
 
     def manifest(self, version: str) -> dict[str, list[str]]:
-        log = self._log("_manifest")
-        out: dict[str, list[str]] = {}
-        for r in log.filter(F.col("version") == version).select("table_name", "path").collect():
-            out.setdefault(r.table_name, []).append(r.path)
-        return out
+        return self._log("_commits").filter(F.col("version") == version).select("folders").first()[0]
 
     def read(self, version: str | None = None) -> Star:
         """The star of ``version`` (default: the newest committed one)."""
@@ -209,13 +208,16 @@ def build_schema_only(spark: SparkSession) -> DataFrame:
 
 
 def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
-    """Write every star table not in ``skip``, then commit.
+    """Write the rejected rows and every star table not in ``skip``, then commit.
 
     The entity and city dimensions are written first; the fact is built against the written
     dimensions (so their numbering runs once), and the status dimension is read off the written
     fact's status keys instead of judging the orders a second time.
     """
-    fresh = build(raw).star.tables()
+    judged = build(raw)
+    if "quarantine" not in skip:
+        wh.write_table(version, "quarantine", judged.quarantine)
+    fresh = judged.star.tables()
     entity = [t for t in STAR_TABLES if t not in ("fact_order", "dim_order_status")]
     for t in entity:
         if t not in skip:
@@ -224,7 +226,7 @@ def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
     if "fact_order" not in skip:
         wh.write_table(version, "fact_order", build(raw, written).star.fact_order)
     if "dim_order_status" not in skip:
-        present = wh.spark.read.parquet(wh.table_path(version, "fact_order")).select("order_status_key").distinct()
+        present = wh.written_fact(version).select("order_status_key").distinct()
         statuses = all_statuses(wh.spark).join(F.broadcast(present), "order_status_key", "left_semi")
         wh.write_table(version, "dim_order_status", statuses.select("order_status_key", "status_name"))
     wh.commit(version)
@@ -244,16 +246,25 @@ def _counts(wh: Warehouse) -> DataFrame:
 def full_refresh(raw: Raw, root: str) -> DataFrame:
     """Rebuild and publish the whole star as a new version; rows read back per table."""
     wh = Warehouse(raw.raw_orders.sparkSession, root)
-    _publish(wh, raw, wh.new_version(), skip=set())
+    _publish(wh, raw, wh.new_version(input_mark(raw)), skip=set())
     return _counts(wh)
 
 
+def input_mark(raw: Raw) -> str:
+    """A short name for the content of the raw tables, the same for the same rows in any order."""
+    sums = [
+        df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in raw.tables().values()
+    ]
+    return hashlib.sha256(repr([tuple(x) for x in sums]).encode()).hexdigest()[:12]
+
+
 def resume_refresh(raw: Raw, root: str) -> DataFrame:
-    """Finish a stopped refresh (or run a fresh one if none is pending) and publish it."""
+    """Finish a stopped refresh of the same rows (or run a fresh one if none is pending)."""
     wh = Warehouse(raw.raw_orders.sparkSession, root)
-    pending = wh.incomplete()
+    mark = input_mark(raw)
+    pending = wh.incomplete(mark)
     if pending is None:
-        _publish(wh, raw, wh.new_version(), skip=set())
+        _publish(wh, raw, wh.new_version(mark), skip=set())
     else:
         _publish(wh, raw, pending, skip=wh.finished_tables(pending))
     return _counts(wh)
@@ -319,7 +330,7 @@ def incremental_merge(raw: Raw, root: str) -> DataFrame:
         return wh.read().fact_order
     old = wh.read(old_version)
     fresh = build(raw)
-    new_version = wh.new_version()
+    new_version = wh.new_version("merge")
     acc = fresh.accepted
     dims_new = {
         "dim_date": fresh.star.dim_date,

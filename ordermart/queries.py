@@ -48,10 +48,6 @@ def dim_order_status_build(spark: SparkSession, path: str) -> DataFrame:
     return _star(spark, path).dim_order_status
 
 
-def dim_date_build(spark: SparkSession, path: str) -> DataFrame:
-    return _star(spark, path).dim_date
-
-
 def fact_order_build(spark: SparkSession, path: str) -> DataFrame:
     return _star(spark, path).fact_order
 
@@ -251,7 +247,10 @@ def discount_impact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def commission_statement(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.commission_statement(_star(spark, path))
+    """Written by month under the shared folder, and read back."""
+    statement, out = analyses.commission_statement(_star(spark, path)), scratch_path(spark, "commission-statement")
+    statement.write.partitionBy("month_start").parquet(out)
+    return spark.read.schema(statement.schema).parquet(out).select(*statement.columns).orderBy("restaurant_id", "month_start")
 
 
 def rolling_7day_city_orders(spark: SparkSession, path: str) -> DataFrame:

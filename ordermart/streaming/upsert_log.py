@@ -8,7 +8,8 @@ keeps a replayed batch from seeing its own earlier partial attempt. ``latest`` i
 aggregate (``max_by``) per key, so no key's versions are ever gathered in one place.
 
 Compaction folds every version up to batch ``n`` into one base snapshot
-(``<path>/_base/base_id=<n>/``, committed by a row in ``<path>/_base_commits``). Readers start
+(a fresh folder under ``<path>/_base/``, committed by a row in ``<path>/_base_commits``; a replay
+finds the row and leaves the snapshot alone). Readers start
 from the newest committed base at or below the batch they read up to and add only the later
 batch folders, so the small files of superseded batches are no longer read. Nothing is
 deleted; folders starting with ``_`` are invisible to the batch listing.
@@ -16,6 +17,8 @@ deleted; folders starting with ``_`` are invisible to the batch listing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,24 +39,27 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _base_id(spark: SparkSession, path: str, upto: int | None) -> int | None:
+def _base(spark: SparkSession, path: str, upto: int | None) -> tuple[int, str] | None:
+    """Number and folder of the newest committed snapshot."""
     commits = _read(spark, f"{path}/_base_commits")
     if commits is None:
         return None
     if upto is not None:
         commits = commits.filter(F.col("base_id") <= upto)
-    return commits.agg(F.max("base_id")).first()[0]
+    newest = commits.agg(F.max(F.struct("base_id", "folder"))).first()[0]
+    return None if newest is None else tuple(newest)
 
 
 def read_log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
     """Every version up to batch ``upto``: the newest base at or below it plus later batches."""
     batches = _read(spark, path)
-    base_id = _base_id(spark, path, upto)
+    snapshot = _base(spark, path, upto)
     if batches is not None and upto is not None:
         batches = batches.filter(F.col("batch_id") <= upto)
-    if base_id is None:
+    if snapshot is None:
         return batches
-    base = spark.read.parquet(f"{path}/_base/base_id={base_id}").withColumn("batch_id", F.lit(base_id))
+    base_id, folder = snapshot
+    base = spark.read.parquet(f"{path}/_base/{folder}").withColumn("batch_id", F.lit(base_id))
     if batches is None:
         return base
     later = batches.filter(F.col("batch_id") > base_id)
@@ -84,17 +90,19 @@ def compact(
     With ``keys`` the base keeps only each key's current version (tombstoned keys vanish);
     without, every row is kept (an append-only log such as raw events).
     """
+    snapshot = _base(spark, path, upto)
     log = read_log(spark, path, upto)
-    if log is None:
+    if log is None or snapshot and snapshot[0] == upto:
         return
     if keys:
         rows = latest(log, keys).withColumn("_deleted", F.lit(False))
     else:
         rows = log.drop("batch_id")
-    writer = rows.write.mode("overwrite")
+    writer = rows.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/_base/base_id={upto}")
-    spark.createDataFrame([(upto,)], "base_id long").coalesce(1).write.mode("append").parquet(
+    folder = uuid.uuid4().hex
+    writer.parquet(f"{path}/_base/{folder}")
+    spark.createDataFrame([(upto, folder)], "base_id long, folder string").coalesce(1).write.mode("append").parquet(
         f"{path}/_base_commits"
     )

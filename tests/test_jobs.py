@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -44,16 +45,55 @@ def test_refresh_is_repeatable_and_versioned(spark, raw, workdir):
     assert _rows(wh.read().fact_order) == _rows(expected.fact_order)
 
 
+class Stopped(Exception):
+    """Raised after a write to stop a job there."""
+
+
+def _stopped_after(writes: int, monkeypatch, job, *args) -> None:
+    """Run a job that stops right after so many rows were logged."""
+    append, done = warehouse.Warehouse._append, []
+
+    def stop(self, *row):
+        append(self, *row)
+        done.append(row)
+        if len(done) == writes:
+            raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.Warehouse, "_append", stop)
+        with pytest.raises(Stopped):
+            job(*args)
+
+
+def test_refresh_and_merge_can_stop_after_any_write(spark, raw, workdir, monkeypatch):
+    want = {t: _rows(df) for t, df in build(raw).star.tables().items()}
+    # A refresh logs the quarantine, seven tables and the commit.
+    for writes in (1, 8, 9):
+        root = f"{workdir}/wh{writes}"
+        _stopped_after(writes, monkeypatch, warehouse.full_refresh, raw, root)
+        warehouse.resume_refresh(raw, root)
+        assert {t: _rows(df) for t, df in warehouse.Warehouse(spark, root).read().tables().items()} == want
+    _stopped_after(7, monkeypatch, warehouse.incremental_merge, raw, root)
+    counts = {r.table_name: r.rows for r in warehouse.resume_refresh(raw, root).collect()}
+    assert counts == {t: len(rows) for t, rows in want.items()}
+
+
+def test_refresh_without_an_accepted_order(spark, raw, workdir):
+    none = dataclasses.replace(raw, raw_orders=raw.raw_orders.withColumn("order_status", F.lit("Pending")))
+    counts = {r.table_name: r.rows for r in warehouse.full_refresh(none, f"{workdir}/wh").collect()}
+    assert counts["fact_order"] == counts["dim_order_status"] == 0 < counts["dim_customer"]
+
+
 def test_stopped_refresh_stays_invisible_then_resumes(spark, raw, workdir):
     root = f"{workdir}/wh"
     warehouse.full_refresh(raw, root)
     wh = warehouse.Warehouse(spark, root)
     published = wh.latest()
-    stopped = wh.new_version()
+    stopped = wh.new_version(warehouse.input_mark(raw))
     star = build(raw).star.tables()
     for t in ["dim_date", "dim_customer"]:
         wh.write_table(stopped, t, star[t])
-    assert wh.latest() == published and wh.incomplete() == stopped
+    assert wh.latest() == published and wh.incomplete(warehouse.input_mark(raw)) == stopped
     counts = {r.table_name: r.rows for r in warehouse.resume_refresh(raw, root).collect()}
     assert wh.latest() == stopped
     assert counts["fact_order"] == build(raw).star.fact_order.count()
