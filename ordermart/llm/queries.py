@@ -18,7 +18,7 @@ from ordermart.session import scratch_path
 ADDRESS_RULES = [
     hosts.Rule("allow", "org", "/"),
     hosts.Rule("block", "example.org", "/es/"),
-    hosts.Rule("allow", "example.org", "/en/1"),
+    hosts.Rule("block", "example.org", "/en/1"),
     hosts.Rule("allow", "com", "/fr/"),
     hosts.Rule("block", "com", "/de/"),
 ]
