@@ -106,8 +106,10 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     that fits, else null), trust and distrust of the host, and verdict: that of the rule, else
     ``block`` where distrust is at least BLOCKED_SHARE of the host's scores. A host that no score
     reaches is allowed, and so is a page without an address. html is not returned. A null html
-    has no links. Repeated pages count as often as they occur.
+    has no links. Repeated pages count as often as they occur. Columns of the added names are
+    replaced.
     """
+    pages = pages.drop("host", "path", "rule", "ruled", "trust", "distrust", "verdict")
     spark = pages.sparkSession
     table = _table(spark, rules)
     judged = _fitting(pages.withColumns({"host": host_of("url"), "path": path_of("url")}), table)

@@ -31,7 +31,7 @@ _PAD = " " * CONTEXT_BYTES
 
 def letters(text: str) -> Column:
     """The text in lower case, with one space for anything between letters."""
-    return F.concat(F.lit(_PAD), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " ")))
+    return F.concat(F.lit(_PAD), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"^\P{L}+|[^\p{L}\p{M}]\P{L}*", " ")))
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ def learn(labelled: DataFrame, learned_bytes: int = LEARNED_BYTES) -> Model:
 
     labelled: doc_id, text, lang; rows without lang are ignored. Where a language has more than
     ``learned_bytes`` bytes of text, whole rows are drawn by a hash until about so much remains,
-    which bounds the model. Raises ValueError if no row has both letters and a language.
+    which bounds the model. Without a row that has both letters and a language, the model knows none.
     """
     labelled = labelled.where("lang is not null").select("lang", F.xxhash64("doc_id", "text").alias("draw"), letters("text").alias("text"))
     sizes = {lang: size for lang, size in labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
@@ -104,7 +104,7 @@ def learn(labelled: DataFrame, learned_bytes: int = LEARNED_BYTES) -> Model:
     counts = drawn.select("lang", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     both, n = (counts.column(i).to_numpy() for i in range(2))
     if not len(both):
-        raise ValueError("no labelled text to learn a language from")
+        return Model([], [])
     return _model(sorted(sizes), both >> 32, (both & 0xFFFFFFFF).astype(np.uint32), n)
 
 
@@ -134,12 +134,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     docs: text and any other columns. Adds lang_pred (``und`` for a null text or one without a
     letter), score (the probability of that language among the learned ones, 0 for ``und``) and
     bits (code length for each byte of letters); columns of these names are replaced. Reads whole
-    texts. Equal texts get equal results.
+    texts. Equal texts get equal results. A model that knows no language gives ``und`` to all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         known = shared.value
+        if not known.languages:
+            return [pa.array([UNDETERMINED] * len(texts)), *(pa.array(np.zeros(len(texts))) for _ in range(2))]
         grams, text = _grams(*text_bytes(texts))
         lengths = known.lengths(grams)
         total = np.stack([np.bincount(text, lengths[:, i], len(texts)) for i in range(len(known.languages))], axis=1)
@@ -159,8 +161,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """Keep the documents written in a language that the table's own labels teach.
 
     docs: doc_id, text, lang and other columns, which are returned unchanged. Documents without a
-    letter go, and so do those whose letters are close to random in every learned language.
+    letter go, and so do those whose letters are close to random in every learned language. If no
+    document is labelled, only those without a letter go.
     """
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     packed = docs.select(F.struct("*").alias("row"), "text")
-    told = identify(packed, learn(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits") < FOREIGN_BITS))
+    told = identify(packed, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits") < FOREIGN_BITS))
     return told.select("row.*")

@@ -90,13 +90,15 @@ def mix(docs: DataFrame, targets: dict[str | None, float], most: int = 2) -> Dat
 
     docs: doc_id, source, size (long), and optionally prior (a wanted relative rate, else 1);
     other columns are kept. targets: words wanted from each source; a source without a target is
-    left out of the mix. Adds target (double) and copies (0 to ``most``). A null size or prior
-    counts as 0. Rows that repeat are drawn alike. Sources are summarised by at most 1024 numbers
+    left out of the mix. Adds target (double) and copies (0 to ``most``), which replace columns of
+    these names. A null size or prior counts as 0. Rows that repeat are drawn alike. Sources are summarised by at most 1024 numbers
     for each power of two in size, however many rows they have.
     """
     spark = docs.sparkSession
     prior = F.coalesce("prior", F.lit(0.0)).cast("double") if "prior" in docs.columns else F.lit(1.0)
-    docs = docs.withColumns({"size": F.coalesce("size", F.lit(0)), "prior": prior}).drop("target", "copies")
+    others = [docs[name] for name in docs.columns if name not in ("size", "target", "copies")]
+    size = F.coalesce("size", F.lit(0)).alias("size")
+    docs = docs.select(F.struct(*others).alias("row"), "doc_id", "source", size, prior.alias("prior"))
     wanted = spark.createDataFrame([(k, float(targets.get(k, 0.0))) for k in targets], "source string, target double")
     rated = _rates(docs, wanted, most)
     part = F.col("rate") - F.floor("rate")
@@ -113,7 +115,7 @@ def mix(docs: DataFrame, targets: dict[str | None, float], most: int = 2) -> Dat
     cuts = cuts.select(F.col("source").alias("of"), F.col("group").alias("sized"), "cut")
     out = rated.join(cuts, rated.source.eqNullSafe(cuts.of) & (rated.group == cuts.sized), "left")
     more = F.when(uneven & (F.col("bin") <= F.col("cut")), 1).otherwise(0)
-    return out.withColumn("copies", (F.floor("rate") + more).cast("int")).drop("of", "sized", "cut", "part", "group", "bin", "rate", "tilt", "prior")
+    return out.select("row.*", "size", "target", (F.floor("rate") + more).cast("int").alias("copies"))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -105,8 +105,10 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert all(r.want == r.lang_pred and 0 <= r.score <= 1 for r in got)
     one = model.lengths(np.arange(256, dtype=np.uint32) | np.uint32(0x20202000))
     assert np.allclose(np.exp(-one).sum(axis=0), 1, atol=0.35)  # escapes leave a little unused
-    with pytest.raises(ValueError):
-        language.learn(known.limit(0))
+    none = language.identify(known, language.learn(known.limit(0))).select("lang_pred", "score").distinct().collect()
+    assert list(map(tuple, none)) == [("und", 0.0)]
+    mark = spark.createDataFrame([(1, " \u0301\u0301 "), (2, "é")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identify(mark, model).collect()} == {1: True, 2: False}
 
 
 def test_token_files_round_trip(spark, docs, workdir):
@@ -135,7 +137,10 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert len(got) == len(rows) and {r.copies for r in got} <= {0, 1, 2}
     for source, target in targets.items():
         assert abs(sum(r.size * r.copies for r in got if r.source == source) - target) <= 0.01 * target
-    assert sorted((r.doc_id, r.copies) for r in mixing.mix(docs, targets).collect()) == sorted((r.doc_id, r.copies) for r in got)
+    clashing = docs.withColumns({name: F.lit("own") for name in ("row", "rate", "target", "part", "bin", "tilt")})
+    again = mixing.mix(clashing, targets).collect()
+    assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in got)
+    assert {(r.row, r.rate, r.part, r.bin, r.tilt) for r in again} == {("own",) * 5}
 
 
 def test_priors_tilt_rates_up_to_the_cut_off(spark):
