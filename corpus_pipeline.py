@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm import decontaminate, language, mixing, near_duplicates, queries, token_files
 from ordermart.llm.tables import saved
@@ -32,8 +33,9 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    mixed, _ = queries.mixed_sources(mixing.counted(docs))
-    return mixing.repeated(mixed).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")
+    mixed, _ = queries.mixed_sources(mixing.counted(packed).drop("text"))
+    return mixing.repeated(mixed).select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
