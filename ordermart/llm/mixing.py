@@ -45,17 +45,22 @@ def shared_targets(sizes: dict[str | None, int], weights: list[float], total: fl
     return targets
 
 
-def _rates(docs: DataFrame, targets: DataFrame, most: float) -> DataFrame:
-    """Add column rate: least(most, prior * tilt), with the tilt that meets the source's target."""
+def _rated(docs: DataFrame, tilts: DataFrame, most: float) -> DataFrame:
+    """Add target, tilt and rate, which is least(most, prior * tilt)."""
+    known = tilts.select(F.col("source").alias("of"), "target", "tilt")
+    rated = docs.join(known, docs.source.eqNullSafe(known.of)).drop("of")
+    return rated.withColumn("rate", F.least(F.lit(float(most)), F.col("prior") * F.col("tilt")))
+
+
+def _tilts(docs: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """The tilt of each source with which its rates meet the target: source, target, tilt."""
     sums = docs.groupBy("source").agg(F.sum(F.col("size") * F.col("prior")).alias("free"))
     tilts = sums.join(targets, sums.source.eqNullSafe(targets.source)).select(
         sums.source, "target", F.when(F.col("free") > 0, F.col("target") / F.col("free")).otherwise(0.0).alias("tilt")
     )
     while True:
         tilts = saved(tilts, "tilts")
-        known = tilts.select(F.col("source").alias("of"), "target", "tilt")
-        rated = docs.join(known, docs.source.eqNullSafe(known.of)).drop("of")
-        rated = rated.withColumn("rate", F.least(F.lit(float(most)), F.col("prior") * F.col("tilt")))
+        rated = _rated(docs, tilts, most)
         capped = F.col("rate") >= most
         sums = rated.groupBy("source").agg(
             F.first("target").alias("target"),
@@ -67,7 +72,7 @@ def _rates(docs: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         sums = saved(sums, "sums")
         open_ = (F.col("free") > 0) & (F.abs(F.col("reached") - F.col("target")) > TOLERANCE * F.col("target"))
         if not sums.where(open_).limit(1).count():
-            return rated
+            return tilts
         # Newton's step for a sum that is linear between the tilts at which documents reach the cut-off.
         step = F.when(open_, (F.col("target") - F.col("fixed")) / F.col("free")).otherwise(F.col("tilt"))
         tilts = sums.select("source", "target", step.alias("tilt"))
@@ -100,19 +105,22 @@ def mix(docs: DataFrame, targets: dict[str | None, float], most: int = 2) -> Dat
     size = F.coalesce("size", F.lit(0)).alias("size")
     docs = docs.select(F.struct(*others).alias("row"), "doc_id", "source", size, prior.alias("prior"))
     wanted = spark.createDataFrame([(k, float(targets.get(k, 0.0))) for k in targets], "source string, target double")
-    rated = _rates(docs, wanted, most)
+    # All steps read these numbers; the documents themselves are read for the outcome alone.
+    numbers = saved(docs.drop("row"), "numbers")
+    tilts = _tilts(numbers, wanted, most)
     part = F.col("rate") - F.floor("rate")
     draw = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Drawn below its fraction, a document is rounded up; the cut moves that border where needed.
     place = F.floor((draw - part + 1) * (_BINS // 2)).cast("int")
-    rated = rated.withColumns({"part": part, "group": F.length(F.bin("size")), "bin": place})
+    places = {"part": part, "group": F.length(F.bin("size")), "bin": place}
     uneven = (F.col("part") > 0) & (F.col("size") > 0)
-    cells = rated.where(uneven).groupBy("source", "group", "bin").agg(
+    cells = _rated(numbers, tilts, most).withColumns(places).where(uneven).groupBy("source", "group", "bin").agg(
         F.sum("size").cast("double").alias("size"), F.sum(F.col("size") * F.col("part")).alias("expected")
     )
     cuts = cells.groupBy("source").applyInPandas(_cuts, "source string, group int, cut int")
     cuts = saved(cuts, "cuts")  # its size is then known, and the documents needn't be shuffled to meet it
     cuts = cuts.select(F.col("source").alias("of"), F.col("group").alias("sized"), "cut")
+    rated = _rated(docs, tilts, most).withColumns(places)
     out = rated.join(cuts, rated.source.eqNullSafe(cuts.of) & (rated.group == cuts.sized), "left")
     more = F.when(uneven & (F.col("bin") <= F.col("cut")), 1).otherwise(0)
     return out.select("row.*", "size", "target", (F.floor("rate") + more).cast("int").alias("copies"))
