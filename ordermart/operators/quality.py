@@ -158,6 +158,24 @@ def judge_deliveries(
     return joined.withColumn(RULE_COL, rule).drop(o_mark, p_mark)
 
 
+def sound_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The delivery of every order id whose rows all equal each other and break no rule of their own.
+
+    ``deliveries`` are rows as given. One aggregate by order id collapses exact repeats, rejects
+    ids with different rows and leaves the result partitioned for a join to the orders. Whether
+    the order and the courier are accepted is left to the joins that attach them.
+    """
+    rows = F.count(F.lit(1))
+    others = [c for c in deliveries.columns if c != "order_id"]
+    same = reduce(
+        lambda a, b: a & b,
+        [F.min(c).eqNullSafe(F.max(c)) & ((F.count(c) == 0) | (F.count(c) == rows)) for c in others],
+    )
+    per_id = deliveries.groupBy("order_id").agg(*[F.min(c).alias(c) for c in others], same.alias("_same"))
+    sound = F.col("_same") & ~any_null("raw_deliveries") & ~domain_broken("raw_deliveries")
+    return per_id.filter(sound).select(*deliveries.columns)
+
+
 def rejections(table: str, judged: DataFrame) -> DataFrame:
     """One row per rejected row: (table_name, row_key, rule).
 

@@ -9,6 +9,7 @@ days) or by the entity tables, never over raw orders.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -549,8 +550,8 @@ def courier_out_of_city_deliveries(build: Build) -> DataFrame:
 
 def delivery_stage_durations(build: Build) -> DataFrame:
     """Mean minutes to assign, pick up and ride, per customer city, for delivered orders."""
-    times = build.accepted.raw_deliveries.select("order_id", "assigned_ts", "picked_up_ts", "delivered_ts")
-    f = delivered_facts(build.star, city=True).select("order_id", "city", "order_ts").join(times, "order_id")
+    timed = replace(build.star, fact_order=build.orders.filter(F.col("delivered_ts").isNotNull()))
+    f = delivered_facts(timed, city=True)
     assign = micros_between("order_ts", "assigned_ts")
     pickup = micros_between("assigned_ts", "picked_up_ts")
     ride = micros_between("picked_up_ts", "delivered_ts")
@@ -585,13 +586,33 @@ def delivery_coverage_gaps(star: Star) -> DataFrame:
     )
 
 
-def late_arrival_profile(raw: Raw, bucket_width: int = 1 << 16) -> DataFrame:
+def with_prior_maximum(rows: DataFrame, key: str, value: str, name: str, key_bits: int = 64) -> DataFrame:
+    """Add the largest ``value`` among the rows with a smaller ``key``; null for the first.
+
+    Keys are cut into ranges of 65,536. What came before a range is the same question over one row
+    per range, with keys 16 bits shorter, until so few bits are left that one task can hold every
+    range. So no window grows with the data, however sparse the keys are.
+    """
+    before = F.max(value).over(Window.orderBy(key).rangeBetween(Window.unboundedPreceding, -1))
+    if key_bits <= 16:
+        return rows.withColumn(name, before)
+    part, earlier = f"_part_{key_bits}", f"_earlier_{key_bits}"
+    parted = rows.withColumn(part, F.shiftright(key, 16))
+    ranges = parted.groupBy(part).agg(F.max(value).alias("_most"))
+    ranges = with_prior_maximum(ranges, part, "_most", earlier, key_bits - 16).select(part, earlier)
+    inside = Window.partitionBy(part).orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        parted.join(ranges, part)
+        .withColumn(name, F.greatest(F.max(value).over(inside), earlier))
+        .drop(part, earlier)
+    )
+
+
+def late_arrival_profile(raw: Raw) -> DataFrame:
     """How late orders arrive relative to arrival (order id) order, per month.
 
     An order's lateness is the largest order_ts among orders with a smaller id minus its own,
-    floored at 0. The running maximum is computed without a global window: ids are cut into
-    fixed-width buckets, each bucket computes its own running maximum, and a prefix maximum over
-    the per-bucket maxima (one row per bucket) supplies what came before the bucket.
+    floored at 0.
     """
     orders = (
         raw.raw_orders.select("order_id", "order_ts")
@@ -600,15 +621,8 @@ def late_arrival_profile(raw: Raw, bucket_width: int = 1 << 16) -> DataFrame:
             F.col("order_ts").isNotNull()
             & F.to_date("order_ts").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
         )
-        .withColumn("_bucket", F.floor(F.col("order_id") / F.lit(bucket_width)))
-    )
-    bucket_max = orders.groupBy("_bucket").agg(F.max("order_ts").alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select("_bucket", F.max("_bmax").over(earlier).alias("_before_bucket"))
-    within = Window.partitionBy("_bucket").orderBy("order_id").rangeBetween(Window.unboundedPreceding, -1)
-    seen = orders.join(prefix, "_bucket").withColumn(
-        "_prior", F.greatest(F.max("order_ts").over(within), F.col("_before_bucket"))
     )
+    seen = with_prior_maximum(orders, "order_id", "order_ts", "_prior")
     lateness_us = F.greatest(micros_between("order_ts", "_prior"), F.lit(0))
     return (
         seen.withColumn("_late_us", F.coalesce(lateness_us, F.lit(0)))

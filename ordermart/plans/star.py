@@ -7,8 +7,11 @@ The plan stays lazy; nothing here runs an action. Order of work:
 3. Orders are judged against the accepted customers and restaurants. The same left joins that
    check the references attach the customer, city and restaurant keys and the commission rate,
    so the fact needs no second pass over those dimensions.
-4. Deliveries are judged against the accepted orders and couriers, attaching the courier key.
-5. The fact is the accepted orders left-joined to their accepted delivery by order id.
+4. Deliveries are reduced to one sound row per order id, which the couriers' keys are joined to.
+5. The fact is the accepted orders left-joined to these by order id. That join is also the check
+   that a delivery's order is accepted, so the fact reads and judges orders and deliveries once.
+
+Only the quarantine judges every delivery row against the accepted orders, to name its rule.
 
 The status dimension holds at most the two accepted statuses, so it is the one table that is
 always broadcast. Other dimension joins are left to adaptive execution, which broadcasts a side
@@ -32,6 +35,7 @@ from ordermart.operators.quality import (
     judge_master,
     judge_orders,
     rejections,
+    sound_deliveries,
 )
 from ordermart.sources.raw import RAW_SCHEMAS, Raw, distinct_rows
 
@@ -88,10 +92,12 @@ class Build:
     """A star together with the quarantine that produced it.
 
     ``accepted`` holds the accepted distinct raw rows in their raw columns, for reports that
-    need attributes the star does not keep (restaurant and courier cities, courier timestamps).
+    need attributes the star does not keep (restaurant and courier cities). ``orders`` is the fact
+    with its delivery's courier timestamps.
     """
 
     star: Star
+    orders: DataFrame
     accepted: Raw
     quarantine: DataFrame
 
@@ -130,25 +136,20 @@ def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
     dim_status = given["dim_order_status"] if "dim_order_status" in given else dims.dim_order_status(ok_orders)
 
     deliveries = judge_deliveries(
-        distinct.raw_deliveries,
-        ok_orders.select("order_id"),
-        dim_partner.select("partner_id", "delivery_partner_key"),
+        distinct.raw_deliveries, ok_orders.select("order_id"), dim_partner.select("partner_id")
+    )
+    sound = sound_deliveries(raw.raw_deliveries).join(
+        dim_partner.select("partner_id", "delivery_partner_key"), "partner_id"
     )
-    ok_deliveries = _accepted(deliveries)
-
-    fact = (
-        ok_orders.join(
-            ok_deliveries.select(
-                "order_id", "delivery_partner_key", "delivered_ts", "promised_minutes", "customer_rating"
-            ),
-            "order_id",
-            "left",
-        )
+
+    orders_delivered = (
+        ok_orders.join(sound.drop("partner_id"), "order_id", "left")
         .withColumn("order_status_key", dims.status_key(F.col("order_status")))
         .withColumn("order_date_key", F.date_format(F.to_date("order_ts"), "yyyyMMdd").cast("int"))
     )
-    fact = with_delivery_sla(with_order_financials(fact))
-    fact = fact.select(*[F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS])
+    orders_delivered = with_delivery_sla(with_order_financials(orders_delivered))
+    fact_columns = [F.col(c).cast(t).alias(c) for c, t in FACT_COLUMNS]
+    fact = orders_delivered.select(*fact_columns)
 
     raw_cols = {t: [c for c, _ in cols] for t, cols in RAW_SCHEMAS.items()}
     accepted = Raw(
@@ -156,7 +157,7 @@ def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
         raw_restaurants=ok_restaurants.select(*raw_cols["raw_restaurants"]),
         raw_delivery_partners=ok_partners.select(*raw_cols["raw_delivery_partners"]),
         raw_orders=ok_orders.select(*raw_cols["raw_orders"]),
-        raw_deliveries=ok_deliveries.select(*raw_cols["raw_deliveries"]),
+        raw_deliveries=sound.join(ok_orders.select("order_id"), "order_id", "left_semi").select(*raw_cols["raw_deliveries"]),
     )
     quarantine = reduce(
         DataFrame.unionByName,
@@ -177,7 +178,8 @@ def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
         dim_order_status=dim_status,
         fact_order=fact,
     )
-    return Build(star=star, accepted=accepted, quarantine=quarantine)
+    orders_timed = orders_delivered.select(*fact_columns, "assigned_ts", "picked_up_ts", "delivered_ts")
+    return Build(star=star, orders=orders_timed, accepted=accepted, quarantine=quarantine)
 
 
 def build_star(raw: Raw) -> Star:

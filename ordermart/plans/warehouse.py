@@ -14,7 +14,7 @@ Readers take the newest committed version and read exactly the folders its commi
 they see the old star or the new one, never a mix; a failed run leaves no commit row and stays
 invisible. A stopped refresh of the same input is resumed by reusing the tables its progress log
 lists (the build is deterministic, so they equal a fresh write) and writing the rest. Rejected
-rows are written first, to the version's ``quarantine`` folder, and never stop a refresh. The incremental merge
+rows are written before the fact, to the version's ``quarantine`` folder, and never stop a refresh. The incremental merge
 writes only the fact months whose content changed and lists the untouched month folders of the
 previous version in its commit row.
 """
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.dimensions import all_statuses
 from ordermart.operators.keys import with_dense_key
+from ordermart.operators.quality import RULE_COL, judge_deliveries, judge_master, judge_orders, rejections
 from ordermart.plans import reports
 from ordermart.plans.star import STAR_TABLES, Star, build
-from ordermart.sources.raw import RAW_TABLES, Raw, conform, raw_from_frames
+from ordermart.sources.raw import RAW_SCHEMAS, RAW_TABLES, Raw, conform, distinct_rows, raw_from_frames
 
 MONTH_COL = "order_month"
 
@@ -73,13 +74,30 @@ def raw_ingest(spark: SparkSession, source: str, raw_root: str) -> DataFrame:
 def raw_quarantine(raw: Raw, out: str) -> DataFrame:
     """Write the accepted rows of each table and the quarantined rows with their rule.
 
-    Bad rows never stop the job. Returns the quarantine as written: (table_name, row_key, rule).
+    Bad rows never stop the job. Each table is judged against the accepted rows already written
+    of the tables it refers to. Returns the quarantine as written: (table_name, row_key, rule).
     """
     spark = raw.raw_orders.sparkSession
-    b = build(raw)
-    for t, df in b.accepted.tables().items():
-        df.write.mode("overwrite").parquet(f"{out}/accepted/{t}")
-    b.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = distinct_rows(raw)
+
+    def kept(table: str, judged: DataFrame) -> DataFrame:
+        accepted = judged.filter(F.col(RULE_COL).isNull()).select(*[c for c, _ in RAW_SCHEMAS[table]])
+        accepted.write.mode("overwrite").parquet(f"{out}/accepted/{table}")
+        return spark.read.schema(accepted.schema).parquet(f"{out}/accepted/{table}")
+
+    masters = ("raw_customers", "raw_restaurants", "raw_delivery_partners")
+    judged = {t: judge_master(t, rows.tables()[t]) for t in masters}
+    customers, restaurants, partners = (kept(t, df) for t, df in judged.items())
+    judged["raw_orders"] = judge_orders(
+        rows.raw_orders, customers.select("customer_id"), restaurants.select("restaurant_id")
+    )
+    orders = kept("raw_orders", judged["raw_orders"])
+    judged["raw_deliveries"] = judge_deliveries(
+        rows.raw_deliveries, orders.select("order_id"), partners.select("partner_id")
+    )
+    kept("raw_deliveries", judged["raw_deliveries"])
+    rejected = reduce(DataFrame.unionByName, [rejections(t, df) for t, df in judged.items()])
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -210,21 +228,21 @@ def build_schema_only(spark: SparkSession) -> DataFrame:
 def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
     """Write the rejected rows and every star table not in ``skip``, then commit.
 
-    The entity and city dimensions are written first; the fact is built against the written
-    dimensions (so their numbering runs once), and the status dimension is read off the written
-    fact's status keys instead of judging the orders a second time.
+    The entity and city dimensions are written first; rows are judged and the fact is built
+    against the written dimensions (so their numbering runs once), and the status dimension is
+    read off the written fact's status keys instead of judging the orders a second time.
     """
-    judged = build(raw)
-    if "quarantine" not in skip:
-        wh.write_table(version, "quarantine", judged.quarantine)
-    fresh = judged.star.tables()
+    fresh = build(raw).star.tables()
     entity = [t for t in STAR_TABLES if t not in ("fact_order", "dim_order_status")]
     for t in entity:
         if t not in skip:
             wh.write_table(version, t, fresh[t])
     written = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in entity}
+    judged = build(raw, written)
+    if "quarantine" not in skip:
+        wh.write_table(version, "quarantine", judged.quarantine)
     if "fact_order" not in skip:
-        wh.write_table(version, "fact_order", build(raw, written).star.fact_order)
+        wh.write_table(version, "fact_order", judged.star.fact_order)
     if "dim_order_status" not in skip:
         present = wh.written_fact(version).select("order_status_key").distinct()
         statuses = all_statuses(wh.spark).join(F.broadcast(present), "order_status_key", "left_semi")

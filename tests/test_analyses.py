@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,10 +76,13 @@ def test_late_arrival_matches_brute_force(spark):
     pdf["lm"] = late_min.apply(int)
     pdf["m"] = pdf["order_ts"].dt.to_period("M").dt.start_time.dt.date
     want = pdf.groupby("m").agg(n=("late", "size"), late=("late", "sum"), mx=("lm", "max"))
-    got = {r.month_start: r for r in analyses.late_arrival_profile(raw, bucket_width=64).collect()}
-    assert set(got) == set(want.index)
-    for m, w in want.iterrows():
-        assert (got[m].orders, got[m].late_orders, got[m].max_lateness_minutes) == (w.n, w.late, w.mx)
+    # Sparse ids, some negative, lie in other ranges than dense ones; only their order counts.
+    sparse = replace(raw, raw_orders=raw.raw_orders.withColumn("order_id", (F.col("order_id") - 900_000_001_000) * 3_000_000_007))
+    for given in (raw, sparse):
+        got = {r.month_start: r for r in analyses.late_arrival_profile(given).collect()}
+        assert set(got) == set(want.index)
+        for m, w in want.iterrows():
+            assert (got[m].orders, got[m].late_orders, got[m].max_lateness_minutes) == (w.n, w.late, w.mx)
 
 
 def test_sessions_match_brute_force(spark):

@@ -30,6 +30,13 @@ def test_build_and_reports_run_without_python(spark):
         assert not any(node in plan for node in PYTHON_NODES), name
 
 
+def test_fact_reads_orders_and_deliveries_once(spark):
+    plan = _plan(build(read_raw(spark, data_dir("sf0.001"))).star.fact_order)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert sum("subtotal_inr" in line for line in scans) == 1
+    assert sum("promised_minutes" in line for line in scans) == 1
+
+
 def test_delivered_filter_reaches_the_fact_scan(stored):
     plan = _plan(reports.city_delivery_performance(stored))
     fact_scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "delivery_minutes" in line]
