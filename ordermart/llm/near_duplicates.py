@@ -7,10 +7,12 @@ signature it keeps the owned dart of the lowest rank. Two documents agree in a c
 probability equal to their weighted Jaccard similarity, and only the few darts of low rank are
 ever looked at.
 
-Signatures are cut into bands. Documents that share a band are compared with the band's hub, the
-member that shares most bands with others, and with the hub of a longer, stricter band. So the
-number of comparisons grows with the number of documents and not with the square of a group, and
-every kept link was confirmed on the whole texts. Groups are the connected components of links.
+Signatures are cut into bands. Documents that share a band are first compared with the band's hub,
+the member that shares most bands with others, and with the hub of a longer, stricter band. This
+joins most groups of near copies with few comparisons. Then all members of a band that are still
+apart are held against each other, so no two documents that share a band are left uncompared. Their
+sketches rule most of these pairs out, and never one that is similar enough. Every kept link was
+confirmed on the whole texts. Groups are the connected components of links.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 6
 LONG_BAND_ROWS = 9
+SKETCH_BITS = 4096
+#: Members of a band are held against each other in blocks of about so many.
+BLOCK = 128
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +149,64 @@ def _candidates(bands: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Columns node, weight and sketch, the parity of the number of units at each of its bits.
+
+    A unit that only one of two texts has changes one bit, so sketches differ in at most as many
+    bits as the texts differ in units.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            units, text = shingles(piece.column("text"), shingle_words)
+            bits = np.zeros((piece.num_rows, SKETCH_BITS // 64), dtype=np.uint64)
+            place = mix(units ^ STEP) % np.uint64(SKETCH_BITS)
+            np.bitwise_xor.at(bits, (text, (place // np.uint64(64)).astype(np.int64)), np.uint64(1) << place % np.uint64(64))
+            weight = pa.array(np.bincount(text, minlength=piece.num_rows))
+            packed = pa.array([row.tobytes() for row in bits], pa.binary())
+            yield pa.RecordBatch.from_arrays([piece.column("node"), weight, packed], ["node", "weight", "sketch"])
+
+    return texts.select("node", "text").mapInArrow(rows, "node long, weight long, sketch binary")
+
+
+def _apart(bands: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Pairs a > b that share a band but no root and whose sketches allow the similarity."""
+    members = bands.select("band", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = saved(members, "members")
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    mixed = mixed.where("low <> high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    members = saved(members.join(mixed, "band"), "mixed")
+    sketches = _sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle_words)
+    members = members.join(saved(sketches, "sketches"), "node").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    lists = [F.collect_list(F.struct("node", "root", "weight", "sketch")).alias("members")]
+    blocks = saved(members.groupBy("band", "blocks", "block").agg(*lists), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = blocks.select("band", F.col("block").alias("i"), every.alias("j"), F.col("members").alias("left")).where("i <= j")
+    second = blocks.select("band", every.alias("i"), F.col("block").alias("j"), F.col("members").alias("right")).where("i <= j")
+
+    def columns(block: pa.Array) -> tuple[np.ndarray, ...]:
+        node, root, weight, sketch = block.flatten()
+        bits = np.frombuffer(b"".join(sketch.to_pylist()), dtype=np.uint64).reshape(len(node), -1)
+        return node.to_numpy(), root.to_numpy(), weight.to_numpy(), bits
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                a, root_a, weight_a, bits_a = columns(left.values)
+                b, root_b, weight_b, bits_b = columns(right.values)
+                for i in range(len(a)):
+                    both = weight_a[i] + weight_b
+                    differ = np.bitwise_count(bits_a[i] ^ bits_b).sum(axis=1, dtype=np.int64)
+                    differ = np.maximum(differ, np.abs(weight_a[i] - weight_b))
+                    near = b[(root_b != root_a[i]) & (both - differ >= similarity * (both + differ))]
+                    if len(near):
+                        found = [np.maximum(a[i], near), np.minimum(a[i], near)]
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
+
+    joined = first.join(second, ["band", "i", "j"]).select("left", "right")
+    return joined.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -156,7 +219,8 @@ def near_duplicates(
     64-bit hashes. An empty table gives an empty result; a null doc_id counts as the largest.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    pairs = saved(_candidates(saved(band_rows(keyed, shingle_words), "bands")), "pairs")
+    bands = saved(band_rows(keyed, shingle_words), "bands")
+    pairs = saved(_candidates(bands), "pairs")
     nodes = keyed.select("doc_id", "node")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # One row stands for all copies of a text, so that a text is joined once however often it occurs.
@@ -166,8 +230,9 @@ def near_duplicates(
     texts = texts.select("node", "text")
     texts = saved(texts.dropDuplicates(["node"]), "texts")
     a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
-    links = _similar(pairs.join(a, "a").join(b, "b"), shingle_words, similarity)
-    roots = components(links)
+    links = saved(_similar(pairs.join(a, "a").join(b, "b"), shingle_words, similarity), "links")
+    rest = saved(_apart(bands, components(links), texts, shingle_words, similarity).join(pairs, ["a", "b"], "left_anti"), "rest")
+    roots = components(links.union(_similar(rest.join(a, "a").join(b, "b"), shingle_words, similarity)))
     placed = nodes.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("doc_id", "node", "class_id", "class_size")

@@ -63,6 +63,16 @@ def test_near_duplicates_group_copies_and_keep_one(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_find_partners_among_unlike_pages_of_a_template(spark):
+    page, draw, rows = prose(20, 600), random.Random(21), []
+    for pair in range(200):
+        changed = set(draw.sample(range(2, 600, 5), 10))
+        for half in "ab":
+            rows.append((len(rows), " ".join(f"{w}{pair}{half}" if i in changed else w for i, w in enumerate(page))))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_signatures_estimate_weighted_jaccard():
     import pyarrow as pa
 
