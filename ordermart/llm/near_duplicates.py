@@ -213,7 +213,8 @@ def near_duplicates(
     """The group of near copies that each document belongs to.
 
     docs: doc_id, text; other columns are ignored. Returns one row for each row of docs: doc_id,
-    node (hash of the text), class_id (the smallest doc_id of the group), class_size (its rows).
+    node (hash of the text), root (the smallest node of the group, which tells groups apart even where
+    ids repeat or are null), class_id (the smallest doc_id of the group), class_size (its rows).
     Equal texts share a group, and a null text equals an empty one. Documents are linked when the
     weighted Jaccard similarity of their shingles reaches ``similarity``. Texts are told apart by
     64-bit hashes. An empty table gives an empty result; a null doc_id counts as the largest.
@@ -235,7 +236,7 @@ def near_duplicates(
     roots = components(links.union(_similar(rest.join(a, "a").join(b, "b"), shingle_words, similarity)))
     placed = nodes.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(classes, "root").select("doc_id", "node", "class_id", "class_size")
+    return placed.join(classes, "root").select("doc_id", "node", "root", "class_id", "class_size")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -244,8 +245,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Returns the columns and types of docs. Rows that repeat a document, id and text alike, count
     as copies of it.
     """
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = kept.groupBy("class_id").agg(F.min("node").alias("_kept")).withColumnRenamed("class_id", "_first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node"))
+    kept = near_duplicates(docs).groupBy("root").agg(first.alias("first"))
+    kept = kept.select(F.col("first.node").alias("_kept"), F.col("first.doc_id").alias("_first"))
     keyed = docs.withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))
     one = keyed.join(kept, (F.col("_node") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_first")))
     return one.dropDuplicates(["_node", "doc_id"]).select(*docs.columns)

@@ -63,6 +63,12 @@ def test_near_duplicates_group_copies_and_keep_one(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unlike_texts_stay_where_ids_are_null_or_repeat(spark):
+    rows = [(None, "first text"), (None, "second text"), (3, "third text"), (3, "fourth text"), (3, "fourth text"), (None, "third text")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:4])
+
+
 def test_near_duplicates_find_partners_among_unlike_pages_of_a_template(spark):
     page, draw, rows = prose(20, 600), random.Random(21), []
     for pair in range(200):
