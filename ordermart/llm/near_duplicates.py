@@ -170,19 +170,27 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _apart(bands: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Pairs a > b that share a band but no root and whose sketches allow the similarity."""
+    """Pairs a > b that share a band but no root and whose sketches allow the similarity.
+
+    The members of a root with many documents in a band have blocks of their own, which are only held
+    against other blocks. So a large group costs little where few documents are apart from it.
+    """
     members = bands.select("band", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = saved(members, "members")
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-    mixed = mixed.where("low <> high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    members = saved(members.join(mixed, "band"), "mixed")
+    groups = members.groupBy("band", "root").agg(F.count("*").alias("size"))
+    large = F.col("size") >= BLOCK
+    mixed = groups.groupBy("band").agg(F.count("*").alias("roots"), F.sum(F.when(~large, F.col("size"))).alias("others")).where("roots > 1")
+    blocks = F.ceil(F.when(large, F.col("size")).otherwise(F.col("others")) / BLOCK)
+    groups = groups.join(mixed, "band").select("band", "root", F.when(large, F.col("root")).alias("owner"), blocks.alias("blocks"))
+    members = saved(members.join(groups, ["band", "root"]), "mixed")
     sketches = _sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle_words)
-    members = members.join(saved(sketches, "sketches"), "node").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    lists = [F.collect_list(F.struct("node", "root", "weight", "sketch")).alias("members")]
-    blocks = saved(members.groupBy("band", "blocks", "block").agg(*lists), "blocks")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    first = blocks.select("band", F.col("block").alias("i"), every.alias("j"), F.col("members").alias("left")).where("i <= j")
-    second = blocks.select("band", every.alias("i"), F.col("block").alias("j"), F.col("members").alias("right")).where("i <= j")
+    block = F.xxhash64("owner", F.pmod(F.hash("node"), "blocks"))
+    members = members.join(saved(sketches, "sketches"), "node").withColumn("block", block)
+    lists = F.collect_list(F.struct("node", "root", "weight", "sketch")).alias("members")
+    blocks = saved(members.groupBy("band", "owner", "block").agg(lists), "blocks")
+    first, second = (blocks.select("band", F.col("owner").alias(f"owner_{x}"), F.col("block").alias(x)) for x in "ij")
+    held = first.join(second, "band").where("i <= j and coalesce(owner_i <> owner_j, true)").select("band", "i", "j")
+    left, right = (blocks.select("band", F.col("block").alias(x), F.col("members").alias(side)) for x, side in (("i", "left"), ("j", "right")))
 
     def columns(block: pa.Array) -> tuple[np.ndarray, ...]:
         node, root, weight, sketch = block.flatten()
@@ -203,7 +211,7 @@ def _apart(bands: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words:
                         found = [np.maximum(a[i], near), np.minimum(a[i], near)]
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
 
-    joined = first.join(second, ["band", "i", "j"]).select("left", "right")
+    joined = held.join(left, ["band", "i"]).join(right, ["band", "j"]).select("left", "right")
     return joined.mapInArrow(compare, "a long, b long").distinct()
 
 

@@ -79,6 +79,21 @@ def test_near_duplicates_find_partners_among_unlike_pages_of_a_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_members_of_a_band_are_held_against_all_other_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    page, draw = prose(22, 300), random.Random(23)
+    changed = [set(draw.sample(range(2, 300, 5), draw.randint(0, 9))) for _ in range(60)]
+    texts = [(n, " ".join(f"{w}{n}" if i in mine else w for i, w in enumerate(page))) for n, mine in enumerate(changed)]
+    root = [0 if n < 30 else 30 if n < 40 else n for n in range(60)]
+    bands = spark.createDataFrame([(1, n) for n in range(60)] + [(2, n) for n in range(30)], "band long, node long")
+    roots = spark.createDataFrame([(n, r) for n, r in enumerate(root) if n < 40], "node long, root long")
+    got = near_duplicates._apart(bands, roots, spark.createDataFrame(texts, "node long, text string"), 5, 0.8).collect()
+    units = [{tuple(text.split()[i : i + 5]) for i in range(296)} for _, text in texts]
+    alike = {(a, b) for a in range(60) for b in range(a) if root[a] != root[b] and len(units[a] & units[b]) >= 0.8 * len(units[a] | units[b])}
+    assert alike and alike <= {tuple(r) for r in got}
+    assert all(root[r.a] != root[r.b] for r in got)
+
+
 def test_signatures_estimate_weighted_jaccard():
     import pyarrow as pa
 
