@@ -211,6 +211,21 @@ def test_judge_adds_written_out_addresses(spark):
     assert got == {1: [("email", 5, 35, False)], 2: [], 3: []}
 
 
+def test_judge_finds_written_out_forms_that_are_common_in_its_texts(spark):
+    # All addresses and numbers are made up for this test.
+    name, draw, texts = lambda i: prose(i, 1)[0], random.Random(31), []
+    for i in range(500):
+        number = f"{draw.randint(20, 99)} {draw.randint(100, 999)} {draw.randint(1000, 9999)}"
+        texts += [f"{name(i)} mail {name(i + 1)}@{name(i + 2)}.example.com {name(i + 3)}", f"{name(i)} call +49 {number} {name(i + 1)}"]
+        texts += 2 * [f"{name(i)} mail {name(i + 4)} at {name(i + 5)} dot example dot com {name(i)}", f"{name(i)} call 0{number} {name(i + 2)}"]
+        texts += [f'{name(i)} token="{i * 7919 + 10**9}" {name(i + 1)}', f"{name(i)} on 2024-{i % 12 + 1:02}-{i % 28 + 1:02} {name(i)}"]
+    texts = [f"{i} {text}" for i, text in enumerate(texts)]
+    judge = pii.learn_judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    new = [(1, "mail jo at mail dot example dot com now"), (2, "call 030 555 1234 now"), (3, 'a token="1234567890" b'), (4, "on 2024-05-06 b")]
+    found = pii.find_personal_data(spark.createDataFrame(new, "doc_id long, text string"), judge).collect()
+    assert {r.doc_id: [tuple(x) for x in r.personal_data] for r in found} == {1: [("email", 5, 35, False)], 2: [("phone", 5, 17, False)], 3: [], 4: []}
+
+
 def test_pages_follow_rules_and_then_links(spark):
     link = '<a href="https://{}/x">'.format
     rows = [(1, "http://A.good.org/p?q", link("www.friend.net")), (2, "http://bad.com/x/1", ""), (3, "http://farm.net/", link("BAD.com") + link("bad.com"))]
