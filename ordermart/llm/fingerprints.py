@@ -21,6 +21,8 @@ from ordermart.llm.tables import append
 from ordermart.llm.words import STEP, mix, pieces, text_bytes
 
 FEATURE_BYTES = 64
+#: Width of the features of texts that are too short for a full neighbourhood.
+SHORT_BYTES = 8
 #: Windows of so many neighbouring features choose their rarest one.
 NEIGHBOURS = 64
 #: So many of these windows have to agree on a feature for it to be used.
@@ -109,12 +111,19 @@ def _hashes(data: np.ndarray, place: np.ndarray) -> np.ndarray:
     return code
 
 
+def _short_hashes(text: np.ndarray) -> np.ndarray:
+    """Hashes of all windows of SHORT_BYTES bytes; a shorter text is one window, filled with zeros."""
+    padded = np.pad(text, (0, max(0, SHORT_BYTES - len(text))))
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, SHORT_BYTES))
+    return mix(windows.view(np.uint64)[:, 0] + STEP)
+
+
 def fingerprint(docs: DataFrame, rarity: np.ndarray, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of a text column as a string.
 
     Equal texts have equal fingerprints under the same ``rarity``. A text shorter than a feature
-    and its neighbourhood is one feature as a whole; an empty or null text has an empty
-    fingerprint. A column called ``name`` is replaced.
+    and its neighbourhood has all its windows of SHORT_BYTES bytes as features, so that it stays
+    like its edited copies; an empty or null text has an empty fingerprint. A column called ``name`` is replaced.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -122,11 +131,9 @@ def fingerprint(docs: DataFrame, rarity: np.ndarray, text: str = "text", name: s
         place, of = _features(data, offsets, rarity)
         codes = _hashes(data, place) if len(place) else np.zeros(0, dtype=np.uint64)
         size = np.diff(offsets)
-        for i in np.flatnonzero((size > 0) & (size < FEATURE_BYTES + NEIGHBOURS - 1)):
-            own = np.zeros(FEATURE_BYTES + NEIGHBOURS, dtype=np.uint8)
-            own[: size[i]] = data[offsets[i] : offsets[i + 1]]
-            halves = _hashes(own, np.array([0, FEATURE_BYTES - 1]))
-            codes, of = np.append(codes, mix(halves[:1] * STEP + halves[1:])), np.append(of, i)
+        short = np.flatnonzero((size > 0) & (size < FEATURE_BYTES + NEIGHBOURS - 1))
+        more = [_short_hashes(data[offsets[i] : offsets[i + 1]]) for i in short]
+        codes, of = np.concatenate([codes, *more]), np.append(of, np.repeat(short, [len(x) for x in more]))
         order = np.argsort(of, kind="stable")
         codes, of = codes[order], of[order]
         count = np.bincount(of, minlength=len(texts))

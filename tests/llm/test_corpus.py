@@ -265,3 +265,14 @@ def test_fingerprints_are_alike_where_texts_are(spark, docs):
     want = [round(float(-(s * np.log2(s)).sum()) / 6 * 1000) for s in shares]
     assert np.abs(fingerprints.entropy_levels(data)[:200:7] - want).max() <= 1
     assert fingerprints.fingerprint(docs, rarity).count() == docs.count()
+
+
+def test_short_texts_are_like_their_edited_copies(spark, docs):
+    rarity, rows = fingerprints.learn_rarity(docs), []
+    for size in (30, 63, 64, 100, 126):
+        text, other = (" ".join(prose(seed + size, 60))[:size] for seed in (40, 400))
+        rows += [(size, text, text[: size - size // 2] + other[: size // 2]), (-size, text, other)]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    both = fingerprints.fingerprint(fingerprints.fingerprint(pairs, rarity), rarity, "other", "theirs")
+    near = {r.doc_id: r.near for r in fingerprints.likeness(both, "fingerprint", "theirs", "near").collect()}
+    assert all(0.25 < x < 0.7 if size > 0 else x < 0.15 for size, x in near.items()), near
