@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontaminate, hosts, language, mixing, near_duplicates, pii, repeats, token_files
+from ordermart.llm import decontaminate, hosts, language, mixing, near_duplicates, pii, repeats, simhash, token_files
 from ordermart.llm.tables import saved
 from ordermart.session import scratch_path
 
@@ -111,3 +111,10 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     told = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(~held_out)))
     return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def simhash_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The SimHash of each document, in hexadecimal digits, and its group of near copies."""
+    found = simhash.near_copies(_read(spark, path, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
