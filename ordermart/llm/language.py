@@ -23,6 +23,8 @@ from ordermart.llm.words import pieces, text_bytes
 CONTEXT_BYTES = 3
 #: About so many bytes of labelled text are learned for each language.
 LEARNED_BYTES = 4_000_000
+#: Text read at once; each byte of it takes up to a hundred while it is measured.
+READ_BYTES = 1 << 18
 #: Text of a known language takes far fewer bits for each byte than this.
 FOREIGN_BITS = 6.0
 UNDETERMINED = "und"
@@ -95,7 +97,7 @@ def learn(labelled: DataFrame, learned_bytes: int = LEARNED_BYTES) -> Model:
     order = {lang: i for i, lang in enumerate(sorted(sizes))}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", READ_BYTES * 2):
             grams, text = _grams(*text_bytes(piece.column("text")))
             lang = np.array([order[x] for x in piece.column("lang").to_pylist()], dtype=np.int64)
             both, n = np.unique(lang[text] << 32 | grams, return_counts=True)
@@ -154,7 +156,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         return [pa.array(names, pa.string()), pa.array(score), pa.array(bits)]
 
     frame = docs.withColumn("_letters", letters("text"))
-    return append(frame, "_letters", "lang_pred string, score double, bits double", compute).drop("_letters")
+    return append(frame, "_letters", "lang_pred string, score double, bits double", compute, READ_BYTES).drop("_letters")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ in the batch, which makes them comparable across documents, tasks and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about PIECE_BYTES of text; a longer text stands alone."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a piece holds about ``size`` bytes of text; a longer text stands alone."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
         upto, start = np.cumsum(sizes), 0
         while start < batch.num_rows:
             done = upto[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(upto, done + PIECE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(upto, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
