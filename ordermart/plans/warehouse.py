@@ -14,9 +14,9 @@ Readers take the newest committed version and read exactly the folders its commi
 they see the old star or the new one, never a mix; a failed run leaves no commit row and stays
 invisible. A stopped refresh of the same input is resumed by reusing the tables its progress log
 lists (the build is deterministic, so they equal a fresh write) and writing the rest. Rejected
-rows are written before the fact, to the version's ``quarantine`` folder, and never stop a refresh. The incremental merge
-writes only the fact months whose content changed and lists the untouched month folders of the
-previous version in its commit row.
+rows are written before the fact, to the version's ``quarantine`` folder, and never stop a refresh. ``plans.changes`` writes
+only the fact months in which a row changed and lists the untouched month folders of the previous
+version in its commit row.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.dimensions import all_statuses
-from ordermart.operators.keys import with_dense_key
 from ordermart.operators.quality import RULE_COL, judge_deliveries, judge_master, judge_orders, rejections
 from ordermart.plans import reports
 from ordermart.plans.star import STAR_TABLES, Star, build
@@ -298,114 +297,6 @@ def reports_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.createDataFrame(rows, "report_name string, rows bigint")
 
 
-# --------------------------------------------------------------------------------------------
-# Incremental merge
-# --------------------------------------------------------------------------------------------
-
-
-def extend_keys(old_dim: DataFrame, new_rows: DataFrame, natural_key: str, key_name: str) -> DataFrame:
-    """Keep the surrogate key of every entity already in ``old_dim``; number new ones after it.
-
-    Entities that are no longer accepted drop out (their key is not reused). New entities get
-    keys max+1.. in the same hash-bucket order as a fresh build.
-    """
-    kept = new_rows.join(old_dim.select(natural_key, key_name), natural_key, "inner")
-    fresh = new_rows.join(old_dim.select(natural_key), natural_key, "left_anti")
-    top = old_dim.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("_top"))
-    numbered = with_dense_key(fresh, natural_key, "_k").join(F.broadcast(top), how="inner")
-    added = numbered.withColumn(key_name, (F.col("_k") + F.col("_top")).cast("bigint")).drop("_k", "_top")
-    return kept.select(key_name, *new_rows.columns).unionByName(added.select(key_name, *new_rows.columns))
-
-
-def _fingerprints(fact: DataFrame) -> dict[str, tuple]:
-    """Per month: row count and two independent order-free hash sums of the rows."""
-    cols = [c for c in fact.columns if c != MONTH_COL]
-    rows = (
-        fact.groupBy(MONTH_COL)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-            F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
-        )
-        .collect()
-    )
-    return {r[MONTH_COL]: (r.n, r.h1, r.h2) for r in rows}
-
-
-def incremental_merge(raw: Raw, root: str) -> DataFrame:
-    """Bring the published fact up to date with ``raw`` by rewriting only changed months.
-
-    Dimensions keep the keys of known entities, so an order whose inputs did not change keeps
-    an identical fact row, and a month whose rows are all identical keeps its files. New,
-    changed and no longer accepted orders change their month's fingerprint; those months are
-    written again. The new version is published atomically like a full refresh.
-    """
-    spark = raw.raw_orders.sparkSession
-    wh = Warehouse(spark, root)
-    old_version = wh.latest()
-    if old_version is None:
-        full_refresh(raw, root)
-        return wh.read().fact_order
-    old = wh.read(old_version)
-    fresh = build(raw)
-    new_version = wh.new_version("merge")
-    acc = fresh.accepted
-    dims_new = {
-        "dim_date": fresh.star.dim_date,
-        "dim_customer": extend_keys(
-            old.dim_customer,
-            acc.raw_customers.select("customer_id", "customer_name", "signup_date", "city"),
-            "customer_id",
-            "customer_key",
-        ),
-        "dim_restaurant": extend_keys(
-            old.dim_restaurant,
-            acc.raw_restaurants.select("restaurant_id", "restaurant_name", "cuisine", "commission_rate"),
-            "restaurant_id",
-            "restaurant_key",
-        ),
-        "dim_delivery_partner": extend_keys(
-            old.dim_delivery_partner,
-            acc.raw_delivery_partners.select("partner_id", "partner_name", "vehicle_type"),
-            "partner_id",
-            "delivery_partner_key",
-        ),
-        "dim_location": extend_keys(old.dim_location, fresh.star.dim_location.select("city"), "city", "location_key"),
-        "dim_order_status": fresh.star.dim_order_status,
-    }
-    for t, df in dims_new.items():
-        wh.write_table(new_version, t, df)
-    written = {t: spark.read.parquet(wh.table_path(new_version, t)) for t in dims_new}
-    new_fact = build(raw, written).star.fact_order.withColumn(
-        MONTH_COL, F.date_format(F.to_date("order_ts"), "yyyy-MM")
-    )
-    old_paths = wh.manifest(old_version).get("fact_order", [])
-    old_by_month = {p.rsplit(f"{MONTH_COL}=", 1)[1]: p for p in old_paths}
-    old_fact = (
-        reduce(
-            DataFrame.unionByName,
-            [spark.read.parquet(p).withColumn(MONTH_COL, F.lit(m)) for m, p in old_by_month.items()],
-        )
-        if old_by_month
-        else None
-    )
-    new_fp = _fingerprints(new_fact)
-    old_fp = _fingerprints(old_fact.select(*new_fact.columns)) if old_fact is not None else {}
-    changed = sorted(m for m, fp in new_fp.items() if old_fp.get(m) != fp)
-    if changed:
-        wh.write_table(
-            new_version, "fact_order", new_fact.filter(F.col(MONTH_COL).isin(changed)).drop(MONTH_COL)
-        )
-    else:
-        wh._append("_progress", [(new_version, "fact_order")], "version string, table_name string")
-    fact_paths = [
-        f"{wh.table_path(new_version, 'fact_order')}/{MONTH_COL}={m}" if m in changed else old_by_month[m]
-        for m in sorted(new_fp)
-    ]
-    wh.commit(new_version, fact_paths)
-    return wh.read(new_version).fact_order
-
-
 def months_rewritten(spark: SparkSession, root: str) -> list[str]:
     """Fact month folders that the newest version wrote itself (not inherited)."""
     wh = Warehouse(spark, root)

@@ -10,9 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ordermart.plans import warehouse
+from ordermart.plans import changes, warehouse
 from ordermart.plans.star import STAR_TABLES, build
-from ordermart.sources.raw import Raw, read_raw
+from ordermart.sources.raw import read_raw
 from ordermart.streaming import order_stream
 
 MERGE_COLS = [
@@ -73,7 +73,7 @@ def test_refresh_and_merge_can_stop_after_any_write(spark, raw, workdir, monkeyp
         _stopped_after(writes, monkeypatch, warehouse.full_refresh, raw, root)
         warehouse.resume_refresh(raw, root)
         assert {t: _rows(df) for t, df in warehouse.Warehouse(spark, root).read().tables().items()} == want
-    _stopped_after(7, monkeypatch, warehouse.incremental_merge, raw, root)
+    _stopped_after(7, monkeypatch, changes.apply_changes, raw, raw, root)
     counts = {r.table_name: r.rows for r in warehouse.resume_refresh(raw, root).collect()}
     assert counts == {t: len(rows) for t, rows in want.items()}
 
@@ -101,21 +101,57 @@ def test_stopped_refresh_stays_invisible_then_resumes(spark, raw, workdir):
         assert _rows(getattr(wh.read(stopped), t)) == _rows(getattr(wh.read(published), t))
 
 
-def test_incremental_merge_matches_rebuild(spark, raw, workdir):
+def _differences(old, new):
+    """Changed orders by comparing two whole facts with entities instead of keys."""
+    rows = []
+    for star in (old, new):
+        named = star.fact_order.join(star.dim_customer.select("customer_key", "customer_id", "city"), "customer_key")
+        named = named.join(star.dim_restaurant.select("restaurant_key", "restaurant_id"), "restaurant_key")
+        named = named.join(star.dim_delivery_partner.select("delivery_partner_key", "partner_id"), "delivery_partner_key", "left")
+        named = named.join(star.dim_order_status, "order_status_key")
+        named = named.drop("customer_key", "restaurant_key", "delivery_partner_key", "order_status_key", "location_key")
+        rows.append({r.order_id: r for r in named.collect()})
+    old, new = rows
+    feed = [(i, "insert" if i not in old else "update", new[i]) for i in new if old.get(i) != new[i]]
+    feed += [(i, "delete", old[i]) for i in old if i not in new]
+    return sorted((i, kind, r.city, r.net_order_value_inr, r.delivery_minutes) for i, kind, r in feed)
+
+
+def test_changes_give_the_fact_of_a_rebuild(spark, raw, workdir):
     root = f"{workdir}/wh"
-    cutoff = dt.datetime(2025, 6, 1)
-    older = Raw(
-        raw_customers=raw.raw_customers,
-        raw_restaurants=raw.raw_restaurants,
-        raw_delivery_partners=raw.raw_delivery_partners,
-        raw_orders=raw.raw_orders.filter(F.col("order_ts") < F.lit(cutoff)),
-        raw_deliveries=raw.raw_deliveries.filter(F.col("delivered_ts") < F.lit(cutoff)),
+    later = F.col("order_ts") >= F.lit(dt.datetime(2025, 6, 1))
+    older = dataclasses.replace(
+        raw,
+        raw_orders=raw.raw_orders.filter(~later | (F.col("order_id") % 7 == 0)),
+        raw_deliveries=raw.raw_deliveries.filter("order_id % 50 != 0"),
+        raw_customers=raw.raw_customers.withColumn("city", F.expr("if(customer_id % 40 = 0, 'Elsewhere', city)")),
     )
+    # Some orders of January are gone in the newer snapshot, and one courier was renamed.
+    newer = dataclasses.replace(
+        raw,
+        raw_orders=raw.raw_orders.filter("order_id % 90 != 1 OR month(order_ts) != 1"),
+        raw_delivery_partners=raw.raw_delivery_partners.withColumn("partner_name", F.expr("if(partner_id = 1, 'New', partner_name)")),
+    )
+    warehouse.full_refresh(older, root)
+    feed = changes.apply_changes(older, newer, root)
+    rebuilt = build(newer).star
+    merged = warehouse.Warehouse(spark, root).read()
+    assert _rows(merged.fact_order, MERGE_COLS) == _rows(rebuilt.fact_order, MERGE_COLS)
+    assert _differences(merged, rebuilt) == []
+    want = _differences(build(older).star, rebuilt)
+    assert _rows(feed, changes.FEED_COLUMNS) == want
+    assert {kind for _, kind, *_ in want} == {"insert", "update", "delete"}
+
+
+def test_changes_leave_other_months_alone(spark, raw, workdir):
+    root = f"{workdir}/wh"
+    older = dataclasses.replace(raw, raw_orders=raw.raw_orders.filter(F.col("order_ts") < F.lit(dt.datetime(2025, 6, 1))))
     warehouse.full_refresh(older, root)
-    merged = warehouse.incremental_merge(raw, root)
-    assert _rows(merged, MERGE_COLS) == _rows(build(raw).star.fact_order, MERGE_COLS)
-    rewritten = warehouse.months_rewritten(spark, root)
-    assert "2025-06" in rewritten and "2024-11" not in rewritten
+    assert changes.apply_changes(older, raw, root).filter("change != 'insert'").count() == 0
+    assert warehouse.months_rewritten(spark, root) == ["2025-06"]
+    changes.apply_changes(raw, raw, root)
+    assert warehouse.months_rewritten(spark, root) == []
+    assert _rows(warehouse.Warehouse(spark, root).read().fact_order, MERGE_COLS) == _rows(build(raw).star.fact_order, MERGE_COLS)
 
 
 def test_reports_refresh_writes_every_report(spark, raw, workdir):
