@@ -93,7 +93,11 @@ def apply_changes(old: Raw, new: Raw, root: str) -> DataFrame:
     ids = written(affected_orders(old, new), "affected")
     again = Raw(**new.tables() | {t: new.tables()[t].join(ids, "order_id", "left_semi") for t in ("raw_orders", "raw_deliveries")})
     given["dim_order_status"] = dims.all_statuses(spark)
-    fresh = build(again, given).star.fact_order
+    judged = build(again, given)
+    fresh = judged.star.fact_order
+    earlier = wh.quarantine(published).filter(F.col("table_name").isin("raw_orders", "raw_deliveries"))
+    earlier = earlier.join(ids.withColumnRenamed("order_id", "row_key"), "row_key", "left_anti")
+    wh.write_table(version, "quarantine", judged.quarantine.unionByName(earlier))
 
     columns = [c for c, _ in FACT_COLUMNS]
     both = (

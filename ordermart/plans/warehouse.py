@@ -189,6 +189,11 @@ class Warehouse:
         schema = build_schema_only(self.spark).schema.add(MONTH_COL, "string")
         return self.spark.read.schema(schema).parquet(self.table_path(version, "fact_order"))
 
+    def quarantine(self, version: str | None = None) -> DataFrame:
+        """The rejected rows of a version (default: the newest): table_name, row_key, rule."""
+        path = self.table_path(version or self.latest(), "quarantine")
+        return self.spark.read.schema("table_name string, row_key bigint, rule string").parquet(path)
+
     def commit(self, version: str, fact_paths: list[str] | None = None) -> None:
         """Write the one row that publishes the version, with the folders of every table."""
         folders = {t: [self.table_path(version, t)] for t in STAR_TABLES if t != "fact_order"}

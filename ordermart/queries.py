@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality
-from ordermart.plans import analyses, reports, warehouse
+from ordermart.plans import analyses, capacity, reconciliation, repair, reports, warehouse
 from ordermart.plans.star import Build, Star, build
 from ordermart.session import scratch_path
 from ordermart.sources.raw import read_raw
@@ -102,6 +102,22 @@ def warehouse_full_refresh(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.full_refresh(read_raw(spark, path), scratch_path(spark, "warehouse"))
 
 
+def quarantine_repair(spark: SparkSession, path: str) -> DataFrame:
+    """Judge the exports, bring repairable rows back and publish the star of all accepted rows."""
+    raw, judged = read_raw(spark, path), scratch_path(spark, "quarantine")
+    warehouse.raw_quarantine(raw, judged)
+    recovered = repair.repair_quarantine(raw, judged, scratch_path(spark, "repair"))
+    warehouse.full_refresh(warehouse.read_accepted(spark, judged), scratch_path(spark, "warehouse"))
+    return recovered
+
+
+def warehouse_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the star, then balance its fact and quarantine against the exports."""
+    raw, root = read_raw(spark, path), scratch_path(spark, "warehouse")
+    warehouse.full_refresh(raw, root)
+    return reconciliation.reconcile(raw, root)
+
+
 def reports_refresh(spark: SparkSession, path: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     warehouse.full_refresh(read_raw(spark, path), root)
@@ -276,6 +292,14 @@ def delivery_coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
 # -- approximate and sampled ------------------------------------------------------------------
 
 
+def peak_deliveries_in_progress(spark: SparkSession, path: str) -> DataFrame:
+    return capacity.peak_deliveries_in_progress(_build(spark, path))
+
+
+def net_value_bridge(spark: SparkSession, path: str) -> DataFrame:
+    return capacity.net_value_bridge(_star(spark, path))
+
+
 def approx_city_delivery_p90(spark: SparkSession, path: str) -> DataFrame:
     return analyses.approx_city_delivery_p90(_star(spark, path))
 
