@@ -31,6 +31,8 @@ class Rule:
     path: str
 
 
+#: Second-level domains of countries that are open for registration.
+REGISTRY = r"^(ac|co|com|edu|go|gob|gov|gv|ltd|ne|net|nom|or|org|plc|sch)\.[a-z]{2}$"
 _ADDRESS = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 
@@ -63,13 +65,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: source, target.
 
     pages: host, html. Reads the absolute addresses in href attributes. A subdomain and the domain
-    above it count as linked both ways, since the owner of one controls the other.
+    above it count as linked both ways, since the owner of one controls the other. Domains like co.uk,
+    under which anyone can register a name, have no owner in this sense.
     """
     found = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""), 1)
     linked = pages.select(F.col("host").alias("source"), F.explode(found).alias("target"))
     linked = linked.withColumn("target", F.translate("target", string.ascii_uppercase, string.ascii_lowercase)).distinct()
     above = pages.select("host").distinct().select("host", F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("parent"))
-    above = above.where("parent <> ''")
+    above = above.where((F.col("parent") != "") & ~F.rlike("parent", F.lit(REGISTRY)))
     both = linked.union(above).union(above.select("parent", "host"))
     return both.where("source <> target and source <> '' and target <> ''").distinct()
 

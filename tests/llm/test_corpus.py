@@ -238,6 +238,13 @@ def test_pages_follow_rules_and_then_links(spark):
     assert len(got) == len(rows)
 
 
+def test_hosts_under_a_registry_are_strangers(spark):
+    rows = [(1, "http://bad.co.uk/", None), (2, "http://shop.co.uk/", None), (3, "http://www.bad.co.uk/", None)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = hosts.judge_pages(frame, [hosts.Rule("block", "bad.co.uk", "/x"), hosts.Rule("block", "bad.co.uk", "/")]).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_preference_pairs_share_their_prompt(spark):
     turns = [("p", x, i, role, text) for x in (True, False) for i, (role, text) in enumerate([("user", "hi"), ("assistant", "yo" if x else "no <|end|>"), ("user", None)])]
     turns += [("p", True, 0, "user", "hi"), ("q", True, 0, "user", "only"), (None, True, 0, "user", "lost"), ("s", True, 0, "user", "same"), ("s", False, 0, "user", "same")]
