@@ -86,14 +86,13 @@ def apply_changes(old: Raw, new: Raw, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     published = wh.latest()
     before, version = wh.read(published), wh.new_version("changes")
-    for table, df in _dimensions(new, before).items():
-        wh.write_table(version, table, df)
+    wh.write_tables(version, _dimensions(new, before))
     given = {t: spark.read.parquet(wh.table_path(version, t)) for t in before.tables() if t not in ("fact_order", "dim_order_status")}
 
     ids = written(affected_orders(old, new), "affected")
     again = Raw(**new.tables() | {t: new.tables()[t].join(ids, "order_id", "left_semi") for t in ("raw_orders", "raw_deliveries")})
     given["dim_order_status"] = dims.all_statuses(spark)
-    judged = build(again, given)
+    judged = build(again, given, save=lambda orders: written(orders, "judged-orders"))
     fresh = judged.star.fact_order
     earlier = wh.quarantine(published).filter(F.col("table_name").isin("raw_orders", "raw_deliveries"))
     earlier = earlier.join(ids.withColumnRenamed("order_id", "row_key"), "row_key", "left_anti")

@@ -21,6 +21,7 @@ orders) in sort-merge joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -106,12 +107,33 @@ def _accepted(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col(RULE_COL).isNull())
 
 
-def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
+def entity_dimensions(customers: DataFrame, restaurants: DataFrame, partners: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions of accepted customers, restaurants and couriers, and of the former two's cities."""
+    return {
+        "dim_customer": dims.dim_customer(customers),
+        "dim_restaurant": dims.dim_restaurant(restaurants),
+        "dim_delivery_partner": dims.dim_delivery_partner(partners),
+        "dim_location": dims.dim_location(customers, restaurants),
+    }
+
+
+def master_dimensions(raw: Raw) -> dict[str, DataFrame]:
+    """All dimensions that don't depend on orders, from the raw rows."""
+    masters = ("raw_customers", "raw_restaurants", "raw_delivery_partners")
+    accepted = [_accepted(judge_master(table, raw.tables()[table].distinct())) for table in masters]
+    return {"dim_date": dims.dim_date(raw.raw_orders.sparkSession)} | entity_dimensions(*accepted)
+
+
+def build(
+    raw: Raw, dims_given: dict[str, DataFrame] | None = None, save: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> Build:
     """Judge the raw rows and build the star from the accepted ones.
 
     ``dims_given`` may supply already built (for instance already written) dimensions by
     table name; they are used as they are instead of being derived again, which both cuts the
-    lineage of the fact and keeps surrogate keys stable across incremental loads.
+    lineage of the fact and keeps surrogate keys stable across incremental loads. A job that writes
+    both the fact and the quarantine passes a function ``save`` that writes the judged orders and
+    reads them back, so that they are judged once for all uses.
     """
     given = dims_given or {}
     spark = raw.raw_orders.sparkSession
@@ -122,16 +144,16 @@ def build(raw: Raw, dims_given: dict[str, DataFrame] | None = None) -> Build:
     partners = judge_master("raw_delivery_partners", distinct.raw_delivery_partners)
     ok_customers, ok_restaurants, ok_partners = map(_accepted, (customers, restaurants, partners))
 
-    dim_customer = given["dim_customer"] if "dim_customer" in given else dims.dim_customer(ok_customers)
-    dim_restaurant = given["dim_restaurant"] if "dim_restaurant" in given else dims.dim_restaurant(ok_restaurants)
-    dim_partner = given["dim_delivery_partner"] if "dim_delivery_partner" in given else dims.dim_delivery_partner(ok_partners)
-    dim_location = given["dim_location"] if "dim_location" in given else dims.dim_location(ok_customers, ok_restaurants)
+    missing = {"dim_customer", "dim_restaurant", "dim_delivery_partner", "dim_location"} - given.keys()
+    entities = (entity_dimensions(ok_customers, ok_restaurants, ok_partners) if missing else {}) | given
+    dim_customer, dim_restaurant = entities["dim_customer"], entities["dim_restaurant"]
+    dim_partner, dim_location = entities["dim_delivery_partner"], entities["dim_location"]
 
     customer_lookup = dim_customer.select("customer_id", "customer_key", "city").join(
         dim_location, "city"
     ).drop("city")
     restaurant_lookup = dim_restaurant.select("restaurant_id", "restaurant_key", "commission_rate")
-    orders = judge_orders(distinct.raw_orders, customer_lookup, restaurant_lookup)
+    orders = save(judge_orders(distinct.raw_orders, customer_lookup, restaurant_lookup))
     ok_orders = _accepted(orders)
     dim_status = given["dim_order_status"] if "dim_order_status" in given else dims.dim_order_status(ok_orders)
 

@@ -25,6 +25,7 @@ import datetime as dt
 import hashlib
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -34,7 +35,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.dimensions import all_statuses
 from ordermart.operators.quality import RULE_COL, judge_deliveries, judge_master, judge_orders, rejections
 from ordermart.plans import reports
-from ordermart.plans.star import STAR_TABLES, Star, build
+from ordermart.plans.star import STAR_TABLES, Star, build, master_dimensions
+from ordermart.session import written
 from ordermart.sources.raw import RAW_SCHEMAS, RAW_TABLES, Raw, conform, distinct_rows, raw_from_frames
 
 MONTH_COL = "order_month"
@@ -162,23 +164,27 @@ class Warehouse:
     def table_path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/v={version}/{table}"
 
-    def write_table(self, version: str, table: str, df: DataFrame) -> None:
-        """Write one table of a version (the fact by month) and log it as finished.
+    def write_tables(self, version: str, tables: dict[str, DataFrame]) -> None:
+        """Write tables of a version side by side (the fact by month) and log each as finished.
 
         The fact is not shuffled by month before writing: every task writes its own rows of
         each month, so a month is written by as many tasks as hold it.
         """
-        path = self.table_path(version, table)
-        if table == "fact_order":
-            (
-                df.withColumn(MONTH_COL, F.date_format(F.to_date("order_ts"), "yyyy-MM"))
-                .write.mode("overwrite")
-                .partitionBy(MONTH_COL)
-                .parquet(path)
-            )
-        else:
-            df.write.mode("overwrite").parquet(path)
-        self._append("_progress", [(version, table)], "version string, table_name string")
+
+        def write(table: str) -> None:
+            writer = tables[table].write
+            if table == "fact_order":
+                month = F.date_format(F.to_date("order_ts"), "yyyy-MM")
+                writer = tables[table].withColumn(MONTH_COL, month).write.partitionBy(MONTH_COL)
+            writer.mode("overwrite").parquet(self.table_path(version, table))
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(write, tables))
+        for table in tables:
+            self._append("_progress", [(version, table)], "version string, table_name string")
+
+    def write_table(self, version: str, table: str, df: DataFrame) -> None:
+        self.write_tables(version, {table: df})
 
     def fact_months(self, version: str) -> list[str]:
         """Month folders of a version's own fact write."""
@@ -236,17 +242,12 @@ def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
     against the written dimensions (so their numbering runs once), and the status dimension is
     read off the written fact's status keys instead of judging the orders a second time.
     """
-    fresh = build(raw).star.tables()
-    entity = [t for t in STAR_TABLES if t not in ("fact_order", "dim_order_status")]
-    for t in entity:
-        if t not in skip:
-            wh.write_table(version, t, fresh[t])
-    written = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in entity}
-    judged = build(raw, written)
-    if "quarantine" not in skip:
-        wh.write_table(version, "quarantine", judged.quarantine)
-    if "fact_order" not in skip:
-        wh.write_table(version, "fact_order", judged.star.fact_order)
+    fresh = master_dimensions(raw)
+    wh.write_tables(version, {t: df for t, df in fresh.items() if t not in skip})
+    given = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in fresh}
+    judged = build(raw, given, save=lambda orders: written(orders, "judged-orders"))
+    facts = {"quarantine": judged.quarantine, "fact_order": judged.star.fact_order}
+    wh.write_tables(version, {t: df for t, df in facts.items() if t not in skip})
     if "dim_order_status" not in skip:
         present = wh.written_fact(version).select("order_status_key").distinct()
         statuses = all_statuses(wh.spark).join(F.broadcast(present), "order_status_key", "left_semi")
