@@ -13,6 +13,11 @@ joins most groups of near copies with few comparisons. Then all members of a ban
 apart are held against each other, so no two documents that share a band are left uncompared. Their
 sketches rule most of these pairs out, and never one that is similar enough. Every kept link was
 confirmed on the whole texts. Groups are the connected components of links.
+
+Many unlike pages of one template can crowd a band. There, only documents that share one of their
+rarest shingles are held against each other. Two similar documents have so many shingles in common
+that one of them must be among the rarest of both, so this loses no pair, and text that the whole
+template shares brings no pages together.
 """
 
 from __future__ import annotations
@@ -36,6 +41,10 @@ LONG_BAND_ROWS = 9
 SKETCH_BITS = 4096
 #: Members of a band are held against each other in blocks of about so many.
 BLOCK = 128
+#: A band is crowded where a block would meet more than so many others.
+CROWD = 16
+#: Places on which shingles are counted, to tell rare from common ones.
+COUNTERS = 1 << 18
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,27 +178,106 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(rows, "node long, weight long, sketch binary")
 
 
+def _commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many units of all texts fall on each of COUNTERS places."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for piece in pieces(batches, "text"):
+            units, _ = shingles(piece.column("text"), shingle_words)
+            total += np.bincount((units % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "units"])
+
+    counts = texts.select("text").mapInArrow(count, "place long, units long").groupBy("place").agg(F.sum("units").alias("units"))
+    found, total = counts.toArrow(), np.zeros(COUNTERS, dtype=np.int64)
+    total[found.column("place").to_numpy()] = found.column("units").to_numpy()
+    return total
+
+
+def rarest(units: np.ndarray, text: np.ndarray, common: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the rarest units of each text, and which of them lead.
+
+    Of two texts that reach the similarity, the one with fewer units shares one of its leading units
+    with the rarest units of the other. This holds for any order of units that all texts follow.
+    """
+    order = np.lexsort((units, common[(units % np.uint64(len(common))).astype(np.int64)], text))
+    weight = np.bincount(text)
+    place = np.arange(len(units)) - (np.cumsum(weight) - weight)[text[order]]
+    weight = weight[text[order]]
+    # The small amount keeps rounding from asking for one shared unit too many.
+    allowed = weight - np.ceil(similarity * weight - 1e-6)
+    leading = weight - np.ceil(2 * similarity / (1 + similarity) * weight - 1e-6)
+    kept = place <= allowed
+    return order[kept], (place <= leading)[kept]
+
+
+def _rare_units(texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Columns band (a rare unit), node and leads for each of the rarest units of each text."""
+    common = texts.sparkSession.sparkContext.broadcast(_commonness(texts, shingle_words))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            units, text = shingles(piece.column("text"), shingle_words)
+            at, leads = rarest(units, text, common.value, similarity)
+            node = piece.column("node").take(pa.array(text[at]))
+            yield pa.RecordBatch.from_arrays([as_long(units[at]), node, pa.array(leads)], ["band", "node", "leads"])
+
+    return texts.select("node", "text").mapInArrow(rows, "band long, node long, leads boolean")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of bands with several roots, with the blocks they are dealt to.
+
+    members: band, node, root, leads. Adds owner (the root, where it has many members in the band),
+    blocks (how many its members, or those without an owner, fill) and crowded. Bands in which
+    nobody leads are left out.
+    """
+    groups = members.groupBy("band", "root").agg(F.count("*").alias("size"), F.max("leads").alias("leads"))
+    large = F.col("size") >= BLOCK
+    own, others = F.ceil(F.when(large, F.col("size")) / BLOCK), F.sum(F.when(~large, F.col("size")))
+    bands = groups.groupBy("band").agg(
+        F.count("*").alias("roots"),
+        F.max("leads").alias("led"),
+        others.alias("others"),
+        (F.coalesce(F.sum(own), F.lit(0)) + F.coalesce(F.ceil(others / BLOCK), F.lit(0))).alias("all"),
+        F.coalesce(F.sum(own * own), F.lit(0)).alias("alone"),
+    )
+    bands = bands.where("roots > 1 and led").withColumn("crowded", F.expr(f"all * all - alone > {CROWD} * all"))
+    blocks = F.ceil(F.when(large, F.col("size")).otherwise(F.col("others")) / BLOCK)
+    groups = groups.join(bands.drop("led"), "band")
+    groups = groups.select("band", "root", F.when(large, F.col("root")).alias("owner"), blocks.alias("blocks"), "crowded")
+    return members.join(groups, ["band", "root"])
+
+
 def _apart(bands: DataFrame, roots: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """Pairs a > b that share a band but no root and whose sketches allow the similarity.
 
     The members of a root with many documents in a band have blocks of their own, which are only held
-    against other blocks. So a large group costs little where few documents are apart from it.
+    against other blocks. So a large group costs little where few documents are apart from it. The
+    members of crowded bands meet by their rarest units instead.
     """
-    members = bands.select("band", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = saved(members, "members")
-    groups = members.groupBy("band", "root").agg(F.count("*").alias("size"))
-    large = F.col("size") >= BLOCK
-    mixed = groups.groupBy("band").agg(F.count("*").alias("roots"), F.sum(F.when(~large, F.col("size"))).alias("others")).where("roots > 1")
-    blocks = F.ceil(F.when(large, F.col("size")).otherwise(F.col("others")) / BLOCK)
-    groups = groups.join(mixed, "band").select("band", "root", F.when(large, F.col("root")).alias("owner"), blocks.alias("blocks"))
-    members = saved(members.join(groups, ["band", "root"]), "mixed")
+
+    def rooted(members: DataFrame) -> DataFrame:
+        return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    members = saved(rooted(bands.select("band", "node").distinct().withColumn("leads", F.lit(True))), "members")
+    members = saved(_mixed(members), "mixed")
+    crowd = members.where("crowded").select("node").distinct()
+    if not crowd.isEmpty():
+        rare = _rare_units(saved(texts.join(crowd, "node", "left_semi"), "crowd"), shingle_words, similarity)
+        members = saved(members.where("not crowded").unionByName(_mixed(saved(rooted(rare), "rare"))), "mixed")
     sketches = _sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), shingle_words)
-    block = F.xxhash64("owner", F.pmod(F.hash("node"), "blocks"))
+    block = F.xxhash64("owner", "leads", F.pmod(F.hash("node"), "blocks"))
     members = members.join(saved(sketches, "sketches"), "node").withColumn("block", block)
     lists = F.collect_list(F.struct("node", "root", "weight", "sketch")).alias("members")
-    blocks = saved(members.groupBy("band", "owner", "block").agg(lists), "blocks")
-    first, second = (blocks.select("band", F.col("owner").alias(f"owner_{x}"), F.col("block").alias(x)) for x in "ij")
-    held = first.join(second, "band").where("i <= j and coalesce(owner_i <> owner_j, true)").select("band", "i", "j")
+    blocks = saved(members.groupBy("band", "owner", "leads", "block").agg(lists), "blocks")
+    first, second = (
+        blocks.select("band", F.col("owner").alias(f"owner_{x}"), F.col("leads").alias(f"leads_{x}"), F.col("block").alias(x))
+        for x in "ij"
+    )
+    held = first.join(second, "band").where("i <= j and (leads_i or leads_j) and coalesce(owner_i <> owner_j, true)")
+    held = held.select("band", "i", "j")
     left, right = (blocks.select("band", F.col("block").alias(x), F.col("members").alias(side)) for x, side in (("i", "left"), ("j", "right")))
 
     def columns(block: pa.Array) -> tuple[np.ndarray, ...]:
@@ -255,7 +343,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "node"))
     kept = near_duplicates(docs).groupBy("root").agg(first.alias("first"))
-    kept = kept.select(F.col("first.node").alias("_kept"), F.col("first.doc_id").alias("_first"))
-    keyed = docs.withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))
-    one = keyed.join(kept, (F.col("_node") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_first")))
-    return one.dropDuplicates(["_node", "doc_id"]).select(*docs.columns)
+    kept = kept.select(F.col("first.node").alias("kept"), F.col("first.doc_id").alias("id"))
+    # Packed, columns of docs can't clash with those added here.
+    packed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+    one = packed.join(kept, (F.col("node") == F.col("kept")) & F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return one.dropDuplicates(["kept", "id"]).select("row.*")

@@ -79,8 +79,10 @@ def test_near_duplicates_find_partners_among_unlike_pages_of_a_template(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
-def test_members_of_a_band_are_held_against_all_other_groups(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [16, 0])
+def test_members_of_a_band_are_held_against_all_other_groups(spark, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     page, draw = prose(22, 300), random.Random(23)
     changed = [set(draw.sample(range(2, 300, 5), draw.randint(0, 9))) for _ in range(60)]
     texts = [(n, " ".join(f"{w}{n}" if i in mine else w for i, w in enumerate(page))) for n, mine in enumerate(changed)]
@@ -94,6 +96,51 @@ def test_members_of_a_band_are_held_against_all_other_groups(spark, monkeypatch)
     assert all(root[r.a] != root[r.b] for r in got)
 
 
+def test_similar_sets_share_a_leading_unit():
+    draw = np.random.default_rng(24)
+    sets = []
+    for _ in range(150):
+        base = draw.choice(10**6, draw.integers(1, 60), replace=False)
+        sets += [base, np.unique(np.append(base[draw.random(len(base)) > 0.1], draw.integers(0, 10**6, draw.integers(0, 5))))]
+    units = np.concatenate(sets).astype(np.uint64)
+    text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    at, leads = near_duplicates.rarest(units, text, np.bincount(units.astype(np.int64) % 64, minlength=64), 0.8)
+    rare, leading = ([set(units[mine[text[mine] == i]].tolist()) for i in range(len(sets))] for mine in (at, at[leads]))
+    similar = 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            both = len(np.intersect1d(a, b))
+            if i != j and 0 < len(a) <= len(b) and both >= 0.8 * (len(a) + len(b) - both):
+                similar += 1
+                assert leading[i] & rare[j]
+    assert similar > 50
+
+
+def test_pages_of_a_template_cost_no_more_each_when_there_are_more(spark):
+    """Pages with a third of their text changed meet only their own partner."""
+    page, draw = prose(25, 300), random.Random(26)
+    held = []
+    for pairs in (150, 300):
+        rows = []
+        for pair in range(pairs):
+            changed = set(draw.sample(range(2, 300, 5), 20))
+            text = [f"{w}{pair}" if i in changed else w for i, w in enumerate(page)]
+            rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join([*text, "end"]))]
+        rare = near_duplicates._rare_units(spark.createDataFrame(rows, "node long, text string"), 5, 0.8)
+        members = near_duplicates._mixed(rare.withColumn("root", F.col("node")))
+        met = members.where("leads").join(members.select("band", F.col("node").alias("other")), "band").where("node <> other")
+        met = {(r.node, r.other) for r in met.select("node", "other").distinct().collect()}
+        assert all((2 * pair, 2 * pair + 1) in met for pair in range(pairs))
+        held.append(len(met))
+    assert held[1] <= 2.2 * held[0]
+
+
+def test_columns_of_any_name_survive(spark):
+    rows = [(1, "a b c", 1, 2, 3, 4), (2, "a b c", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node long, kept long, row long, root long")
+    assert list(map(tuple, near_duplicates.without_near_duplicates(docs).collect())) == rows[:1]
+
+
 def test_signatures_estimate_weighted_jaccard():
     import pyarrow as pa
 
