@@ -158,20 +158,41 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(9)}
 
 
-def test_benchmark_passages_in_one_or_more_blocks(spark, docs):
+def test_benchmark_passages_are_found_with_their_places(spark, docs):
     words = prose(8, 30)
     texts = [(1, "So: " + "; ".join(words[3:15]).upper() + " é."), (2, " ".join(words[:9])), (3, None), (4, "short item"), (5, "A SHORT, item!")]
     found = spark.createDataFrame(texts, "doc_id long, text string")
     bench = spark.createDataFrame([("b", " ".join(words)), ("a", "short item"), ("n", None), ("e", "?!"), ("a", "short item")], "item_id string, text string")
-    for block in (50_000, 4):
-        got = {r.doc_id: r for r in decontaminate.benchmark_hits(found, bench, block=block).collect()}
-        assert {k: (r.n_words, len(r.hits), r["items"]) for k, r in got.items()} == {
-            1: (14, 12, ["b"]), 2: (9, 0, []), 3: (0, 0, []), 4: (2, 2, ["a"]), 5: (3, 2, ["a"])
-        }
-        assert texts[4][1][got[5].hits[0].start : got[5].hits[-1].end] == "SHORT, item"
+    got = {r.doc_id: r for r in decontaminate.benchmark_hits(found, bench).collect()}
+    assert {k: (r.n_words, len(r.hits), r["items"]) for k, r in got.items()} == {
+        1: (14, 12, ["b"]), 2: (9, 0, []), 3: (0, 0, []), 4: (2, 2, ["a"]), 5: (3, 2, ["a"])
+    }
+    assert texts[4][1][got[5].hits[0].start : got[5].hits[-1].end] == "SHORT, item"
+    assert all(r.hits == [] for r in decontaminate.benchmark_hits(found, bench.limit(0)).collect())
+    with pytest.raises(ValueError, match="more than the 9 that"):
+        decontaminate.benchmark_hits(found, bench, most_bytes=9)
     assert decontaminate.without_benchmark_passages(docs, bench).columns == docs.columns
 
 
+def test_passages_match_brute_force():
+    """Texts of few different words, so that windows overlap, repeat and belong to several items."""
+    draw = random.Random(27)
+    items = [(str(i % 50), " ".join(draw.choices("abcé", k=draw.randint(0, 9))).encode()) for i in range(60)]
+    passages = decontaminate.Passages(items, 5)
+    for _ in range(200):
+        words = [w.encode() for w in draw.choices("abcéx", k=draw.randint(0, 40))]
+        inside, met = set(), set()
+        for item, text in items:
+            own = text.split()
+            for window in [own[i : i + 5] for i in range(max(len(own) - 5, 0) + 1)] if own else []:
+                for i in range(len(words) - len(window) + 1):
+                    if words[i : i + len(window)] == window:
+                        inside |= set(range(i, i + len(window)))
+                        met.add(item)
+        places, ids = passages.find(words)
+        assert (set(places.tolist()), ids) == (inside, sorted(met))
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     sounds = {"aa": ["ba", "ko", "mi", "é"], "bb": ["sch", "ung", "ko", "ter"]}
     draw = random.Random(9)
