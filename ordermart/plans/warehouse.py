@@ -235,16 +235,19 @@ def build_schema_only(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in FACT_COLUMNS))
 
 
-def _publish(wh: Warehouse, raw: Raw, version: str, skip: set[str]) -> None:
+def publish(wh: Warehouse, raw: Raw, version: str, skip: set[str], given: dict[str, DataFrame] | None = None) -> None:
     """Write the rejected rows and every star table not in ``skip``, then commit.
 
+    The fact takes its keys from the tables in ``given``, where there are any, instead of from the
+    written dimensions of those names.
+
     The entity and city dimensions are written first; rows are judged and the fact is built
     against the written dimensions (so their numbering runs once), and the status dimension is
     read off the written fact's status keys instead of judging the orders a second time.
     """
     fresh = master_dimensions(raw)
     wh.write_tables(version, {t: df for t, df in fresh.items() if t not in skip})
-    given = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in fresh}
+    given = {t: wh.spark.read.parquet(wh.table_path(version, t)) for t in fresh} | (given or {})
     judged = build(raw, given, save=lambda orders: written(orders, "judged-orders"))
     facts = {"quarantine": judged.quarantine, "fact_order": judged.star.fact_order}
     wh.write_tables(version, {t: df for t, df in facts.items() if t not in skip})
@@ -269,7 +272,7 @@ def _counts(wh: Warehouse) -> DataFrame:
 def full_refresh(raw: Raw, root: str) -> DataFrame:
     """Rebuild and publish the whole star as a new version; rows read back per table."""
     wh = Warehouse(raw.raw_orders.sparkSession, root)
-    _publish(wh, raw, wh.new_version(input_mark(raw)), skip=set())
+    publish(wh, raw, wh.new_version(input_mark(raw)), skip=set())
     return _counts(wh)
 
 
@@ -287,9 +290,9 @@ def resume_refresh(raw: Raw, root: str) -> DataFrame:
     mark = input_mark(raw)
     pending = wh.incomplete(mark)
     if pending is None:
-        _publish(wh, raw, wh.new_version(mark), skip=set())
+        publish(wh, raw, wh.new_version(mark), skip=set())
     else:
-        _publish(wh, raw, pending, skip=wh.finished_tables(pending))
+        publish(wh, raw, pending, skip=wh.finished_tables(pending))
     return _counts(wh)
 
 

@@ -8,10 +8,12 @@ under the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality
-from ordermart.plans import analyses, capacity, reconciliation, repair, reports, warehouse
+from ordermart.plans import analyses, capacity, locations, reconciliation, repair, reports, warehouse
 from ordermart.plans.star import Build, Star, build
 from ordermart.session import scratch_path
 from ordermart.sources.raw import read_raw
@@ -118,6 +120,11 @@ def warehouse_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return reconciliation.reconcile(raw, root)
 
 
+def location_conform(spark: SparkSession, path: str) -> DataFrame:
+    """Publish a star with one location per real city and report the sales of each."""
+    return locations.conform_locations(read_raw(spark, path), scratch_path(spark, "cities"))
+
+
 def reports_refresh(spark: SparkSession, path: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     warehouse.full_refresh(read_raw(spark, path), root)
@@ -331,6 +338,14 @@ def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
     return models.delivery_time_model(_build(spark, path))
 
 
+def city_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Daily orders per customer city expected in June 2025, from the orders before it."""
+    from ordermart.operators import forecast
+
+    orders = reports.facts(_star(spark, path), city=True)
+    return forecast.city_demand_forecast(orders, dt.date(2025, 6, 1), 30)
+
+
 def late_delivery_classifier(spark: SparkSession, path: str) -> DataFrame:
     from ordermart.operators import models
 
@@ -411,6 +426,13 @@ def stream_partner_sessions(spark: SparkSession, path: str) -> DataFrame:
     return current_sessions(spark, _stream_fact_job(spark, path))
 
 
+def courier_shift_hours(spark: SparkSession, path: str) -> DataFrame:
+    """Active hours per courier and day, from the sessions of the streaming job."""
+    from ordermart.streaming.order_stream import shift_hours
+
+    return shift_hours(stream_partner_sessions(spark, path))
+
+
 def stream_raw_quarantine(spark: SparkSession, path: str) -> DataFrame:
     from ordermart.streaming.order_stream import current_quarantine
 
