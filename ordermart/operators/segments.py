@@ -87,3 +87,9 @@ def kmeans_segments(rfm: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
         if all(abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)):
             return assigned.select("customer_id", "segment")
         centers = new
+
+
+def segment_summary(rfm: DataFrame, segments: DataFrame) -> DataFrame:
+    """Size and mean features of each segment that has customers, in the features' own units."""
+    means = [F.avg(F.col(c).cast("double")).alias(f"avg_{c}") for c in FEATURES]
+    return rfm.join(segments, "customer_id").groupBy("segment").agg(F.count("*").alias("customers"), *means)

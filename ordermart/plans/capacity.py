@@ -1,13 +1,14 @@
-"""How many couriers a city needs at once, and where its customers' spending comes from."""
+"""Couriers that a city needs at once, delivery times it can promise, and where spending comes from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.exact import month_start
+from ordermart.functions.exact import MICROS_PER_MINUTE, count_when, micros_between, month_start, pct2, ratio2
 from ordermart.plans.reports import delivered_facts
 from ordermart.plans.star import Build, Star
+from ordermart.session import written
 
 
 def peak_deliveries_in_progress(build: Build) -> DataFrame:
@@ -32,6 +33,35 @@ def peak_deliveries_in_progress(build: Build) -> DataFrame:
     return peaks.select("city", "activity_date", (-F.col("peak.less")).alias("peak_deliveries"), F.col("peak.at").alias("peak_start"))
 
 
+def delivery_promise_plan(build: Build, kept_pct: int = 90) -> DataFrame:
+    """The minutes each city could have promised, judged by earlier months and tried on each month.
+
+    planned_minutes is the smallest whole number, at least 1, within which ``kept_pct`` percent of
+    the city's deliveries of all earlier months arrived. Months without earlier deliveries are left
+    out. Deliveries are counted by whole minutes first, so later steps see one row for each minute.
+    """
+    orders = build.orders.join(delivered_facts(build.star).select("order_id"), "order_id", "left_semi").filter("delivered_ts IS NOT NULL")
+    orders = orders.join(build.star.dim_location, "location_key").withColumn("month_start", month_start("order_ts"))
+    needed = F.greatest(F.ceil(micros_between("order_ts", "delivered_ts") / F.lit(MICROS_PER_MINUTE)), F.lit(1)).cast("int")
+    counts = orders.groupBy("city", "month_start", needed.alias("minutes")).agg(
+        F.count("*").alias("deliveries"), count_when(F.col("is_on_time")).alias("on_time"), F.sum("promised_minutes").alias("promised")
+    )
+    counts = written(counts, "minutes")
+    months = counts.select("city", "month_start").distinct()
+    past = counts.select("city", F.col("month_start").alias("earlier"), "minutes", "deliveries").join(months, "city").filter("earlier < month_start")
+    past = past.groupBy("city", "month_start", "minutes").agg(F.sum("deliveries").alias("deliveries"))
+    month = Window.partitionBy("city", "month_start")
+    enough = F.sum("deliveries").over(month.orderBy("minutes")) * 100 >= F.sum("deliveries").over(month) * kept_pct
+    planned = past.withColumn("enough", enough).filter("enough").groupBy("city", "month_start").agg(F.min("minutes").alias("planned_minutes"))
+    total = F.sum("deliveries")
+    return counts.join(planned, ["city", "month_start"]).groupBy("city", "month_start", "planned_minutes").agg(
+        total.alias("deliveries"),
+        pct2(F.sum(F.when(F.col("minutes") <= F.col("planned_minutes"), F.col("deliveries")).otherwise(0)), total).alias("planned_on_time_pct"),
+        pct2(F.sum("on_time"), total).alias("actual_on_time_pct"),
+        ratio2(F.sum("promised"), total).alias("avg_promised_minutes"),
+    )
+
+
 def net_value_bridge(star: Star) -> DataFrame:
     """Each month's change in delivered net order value, by what its customers did.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import quality
 from ordermart.plans import analyses, capacity, locations, reconciliation, repair, reports, warehouse
 from ordermart.plans.star import Build, Star, build
-from ordermart.session import scratch_path
+from ordermart.session import scratch_path, written
 from ordermart.sources.raw import read_raw
 
 
@@ -303,6 +303,10 @@ def peak_deliveries_in_progress(spark: SparkSession, path: str) -> DataFrame:
     return capacity.peak_deliveries_in_progress(_build(spark, path))
 
 
+def delivery_promise_plan(spark: SparkSession, path: str) -> DataFrame:
+    return capacity.delivery_promise_plan(_build(spark, path))
+
+
 def net_value_bridge(spark: SparkSession, path: str) -> DataFrame:
     return capacity.net_value_bridge(_star(spark, path))
 
@@ -332,6 +336,14 @@ def customer_segments_kmeans(spark: SparkSession, path: str) -> DataFrame:
     return kmeans_segments(analyses.customer_rfm(_star(spark, path)))
 
 
+def customer_segments_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each customer segment."""
+    from ordermart.operators.segments import kmeans_segments, segment_summary
+
+    rfm = written(analyses.customer_rfm(_star(spark, path)), "rfm")
+    return segment_summary(rfm, kmeans_segments(rfm))
+
+
 def delivery_time_model(spark: SparkSession, path: str) -> DataFrame:
     from ordermart.operators import models
 

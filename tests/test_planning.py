@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ordermart.operators.forecast import city_demand_forecast
-from ordermart.plans import locations, reports, warehouse
+from ordermart.operators.segments import segment_summary
+from ordermart.plans import capacity, locations, reports, warehouse
 from ordermart.plans.star import build
 from ordermart.sources.raw import read_raw
 from ordermart.streaming.order_stream import sessions_of, shift_hours
@@ -100,3 +101,27 @@ def test_sessions_and_shift_hours_match_plain_versions(spark):
     hours = {k: (n, (Decimal(t // dt.timedelta(microseconds=1)) / 3_600_000_000).quantize(Decimal("0.01"), ROUND_HALF_UP)) for k, (n, t) in want.items()}
     got = {(r.partner_id, r.work_date): (r.sessions, r.active_hours) for r in shift_hours(frame).collect()}
     assert got == hours and got[9, start.date()] == (1, 24) and (9, dt.date(2025, 1, 2)) not in got
+
+
+def test_promises_match_a_plain_version(spark):
+    b = build(read_raw(spark, data_dir("sf0.001")))
+    delivered = b.orders.filter("order_status_key = 1 AND delivered_ts IS NOT NULL").join(b.star.dim_location, "location_key")
+    trips = defaultdict(list)
+    for r in delivered.collect():
+        trips[r.city, r.order_ts.date().replace(day=1)].append(r)
+    want = {}
+    for (city, month), now in trips.items():
+        past = [r for (c, m), rows in trips.items() if c == city and m < month for r in rows]
+        if past:
+            kept = lambda rows, p: sum(r.delivered_ts <= r.order_ts + dt.timedelta(minutes=p) for r in rows)
+            planned = next(p for p in range(1, 10_000) if 10 * kept(past, p) >= 9 * len(past))
+            parts = [100 * kept(now, planned), 100 * sum(r.is_on_time for r in now), sum(r.promised_minutes for r in now)]
+            want[city, month] = (planned, len(now), *((Decimal(x) / len(now)).quantize(Decimal("0.01"), ROUND_HALF_UP) for x in parts))
+    got = {(r.city, r.month_start): tuple(r)[2:] for r in capacity.delivery_promise_plan(b).collect()}
+    assert want and got == want
+
+
+def test_segments_are_summed_up_in_their_own_units(spark):
+    rfm = spark.createDataFrame([(1, 10, 2, 5.0), (2, 20, 4, 7.0), (3, 1, 1, 1.0)], "customer_id long, recency_days int, frequency long, monetary_inr double")
+    segments = spark.createDataFrame([(1, 0), (2, 0), (3, 4)], "customer_id long, segment int")
+    assert sorted(map(tuple, segment_summary(rfm, segments).collect())) == [(0, 2, 15.0, 3.0, 6.0), (4, 1, 1.0, 1.0, 1.0)]
