@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HALF_LIFE_DAYS = 28
+HALF_LIFE_DAYS = 14
 PRIOR_ORDERS = 200
 
 
