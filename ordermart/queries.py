@@ -395,10 +395,10 @@ def _stream_fact_job(spark: SparkSession, path: str) -> str:
         export_glob(path, "raw_orders"),
         export_glob(path, "raw_deliveries"),
         read_raw(spark, path),
-        out,
-        f"{out}/_checkpoint",
+        f"{out}/tables",
+        f"{out}/checkpoint",
     )
-    return out
+    return f"{out}/tables"
 
 
 STREAM_FACT_COLUMNS = [
@@ -456,8 +456,8 @@ def stream_city_hourly_orders(spark: SparkSession, path: str) -> DataFrame:
 
     out = scratch_path(spark, "city-hourly")
     return run_city_hourly_orders(
-        spark, export_glob(path, "raw_orders"), read_raw(spark, path), out, f"{out}/_checkpoint"
-    ).drop("batch_id")
+        spark, export_glob(path, "raw_orders"), read_raw(spark, path), f"{out}/counts", f"{out}/checkpoint"
+    )
 
 
 def stream_restaurant_sliding_load(spark: SparkSession, path: str) -> DataFrame:
@@ -465,5 +465,5 @@ def stream_restaurant_sliding_load(spark: SparkSession, path: str) -> DataFrame:
 
     out = scratch_path(spark, "sliding-load")
     return run_restaurant_sliding_load(
-        spark, export_glob(path, "raw_orders"), read_raw(spark, path), out, f"{out}/_checkpoint"
-    ).drop("batch_id")
+        spark, export_glob(path, "raw_orders"), read_raw(spark, path), f"{out}/counts", f"{out}/checkpoint"
+    )

@@ -13,7 +13,7 @@ from conftest import data_dir
 from ordermart.plans import changes, warehouse
 from ordermart.plans.star import STAR_TABLES, build
 from ordermart.sources.raw import read_raw
-from ordermart.streaming import order_stream
+from ordermart.streaming import batches, order_stream
 
 MERGE_COLS = [
     "order_id", "order_date_key", "order_ts", "net_order_value_inr", "commission_inr",
@@ -168,15 +168,27 @@ def _split(df, folder, parts):
         chunked.filter(F.col("_c") == i).drop("_c").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_with_restarts_equals_batch(spark, workdir):
+def test_stream_with_restarts_equals_batch(spark, workdir, monkeypatch):
     path = data_dir("sf0.001")
     raw = read_raw(spark, path)
     _split(spark.read.parquet(f"{path}/raw_orders.parquet"), f"{workdir}/o", 4)
     _split(spark.read.parquet(f"{path}/raw_deliveries.parquet"), f"{workdir}/d", 4)
     out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
     args = (spark, f"{workdir}/o", f"{workdir}/d", raw, out, ckpt, 1)
-    assert not order_stream.run_order_stream(*args, max_batches=3, compact_every=2)
-    assert order_stream.run_order_stream(*args, compact_every=2)
+    assert not order_stream.run_order_stream(*args, max_batches=2)
+    write = batches.write
+
+    def failing(rows, path, *rest):
+        if path.endswith("alerts"):
+            raise OSError("made up: the disk is full")
+        write(rows, path, *rest)
+
+    # The third batch fails after it has written its orders and verdicts.
+    monkeypatch.setattr(batches, "write", failing)
+    with pytest.raises(Exception, match="the disk is full"):
+        order_stream.run_order_stream(*args)
+    monkeypatch.setattr(batches, "write", write)
+    assert order_stream.run_order_stream(*args)
     b = build(raw)
     assert _rows(order_stream.current_fact(spark, out), MERGE_COLS) == _rows(b.star.fact_order, MERGE_COLS)
     want_q = b.quarantine.filter(F.col("table_name").isin("raw_orders", "raw_deliveries"))
