@@ -62,17 +62,20 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def mixed_sources(docs: DataFrame) -> tuple[DataFrame, dict[str | None, int]]:
-    """Rows with their number of copies in a mix of MIX_SHARE times all words."""
+def mixed_sources(docs: DataFrame, steady: str | None = None) -> tuple[DataFrame, dict[str | None, int]]:
+    """Rows with their number of copies in a mix of MIX_SHARE times all words.
+
+    steady: a column whose values should keep their shares of the words.
+    """
     sizes = mixing.source_sizes(docs)
     targets = mixing.shared_targets(sizes, SOURCE_WEIGHTS, MIX_SHARE * sum(sizes.values()), MOST_COPIES)
-    return mixing.mix(docs, targets, MOST_COPIES), sizes
+    return mixing.mix(docs, targets, MOST_COPIES, steady), sizes
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
-    """How many words a mix of sources by weight takes from each document."""
-    docs = mixing.counted(_read(spark, path, "documents").select("doc_id", "source", "text"))
-    mixed, sizes = mixed_sources(saved(docs.select("doc_id", "source", "size"), "sizes"))
+    """How many words a mix of sources by weight, which keeps languages steady, takes from each document."""
+    docs = mixing.counted(_read(spark, path, "documents").select("doc_id", "source", "lang", "text"))
+    mixed, sizes = mixed_sources(saved(docs.drop("text"), "sizes"), steady="lang")
     known = spark.createDataFrame(list(sizes.items()), "known string, source_size long")
     joined = mixed.join(known, F.col("source").eqNullSafe(F.col("known")))
     return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
