@@ -56,6 +56,7 @@ def _fitting(pages: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
     known = pages.select("host").distinct().select("host", F.explode(domains).alias("domain")).join(rules, "domain")
     known = known.groupBy(F.col("host").alias("_host")).agg(F.collect_set(F.struct("size", "rule", "ruled", "start")).alias("_rules"))
+    known = saved(known, "rules")  # Spark can then split the pages of a large host when it joins them.
     fit = F.array_max(F.filter("_rules", lambda rule: F.startswith("path", rule["start"])))
     joined = pages.join(known, F.col("host") == F.col("_host"), "left").withColumn("_fit", fit)
     return joined.withColumns({"rule": F.col("_fit.rule"), "ruled": F.col("_fit.ruled")}).drop("_host", "_rules", "_fit")
@@ -120,7 +121,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     counts = saved(hosts.groupBy("host").agg(*(F.sum((F.col("ruled").eqNullSafe(x)).cast("double")).alias(x) for x in ("allow", "block"))), "counts")
     seeds = (counts.where(F.col(x) > 0).select("host", F.col(x).alias("score")) for x in ("allow", "block"))
     links = saved(host_links(pages.select(host_of("url").alias("host"), "html")), "links")
-    scores = host_trust(links, *seeds).withColumnRenamed("host", "_host")
+    scores = saved(host_trust(links, *seeds).withColumnRenamed("host", "_host"), "scores")
     out = hosts.join(scores, F.col("host") == F.col("_host"), "left").na.fill(0.0, ["trust", "distrust"]).drop("_host")
     bad = (F.col("distrust") > 0) & (F.col("distrust") >= BLOCKED_SHARE * (F.col("trust") + F.col("distrust")))
     return out.withColumn("verdict", F.coalesce("ruled", F.when(bad, "block").otherwise("allow"))).drop("ruled")

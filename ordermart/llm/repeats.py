@@ -120,9 +120,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     span = found.groupBy("anchor").agg(
         F.min("rank").alias("low"), F.max("rank").alias("high"), (F.min("around") != F.max("around")).alias("differ")
     )
-    span = span.where("low < high").select("anchor", "differ")
+    # Saved, so that Spark can split a frequent anchor over many tasks when it joins them; it doesn't split a
+    # join with an aggregate. The same goes for the earliest windows below.
+    span = saved(span.where("low < high").select("anchor", "differ"), "spans")
     shared = saved(found.join(span, "anchor"), "anchors")
-    earliest = shared.groupBy("anchor", "around").agg(F.min("rank").alias("earliest"))
+    earliest = saved(shared.groupBy("anchor", "around").agg(F.min("rank").alias("earliest")), "earliest")
     judged = shared.join(earliest, ["anchor", "around"])
     repeated = judged.where("earliest < rank").select("key", "first", "count")
 
@@ -134,7 +136,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
         ),
         "windows",
     )
-    earliest = windows.groupBy("anchor", "window").agg(F.min("rank").alias("earliest"))
+    earliest = saved(windows.groupBy("anchor", "window").agg(F.min("rank").alias("earliest")), "earliest")
     single = windows.join(earliest, ["anchor", "window"]).where("earliest < rank")
     single = single.select("key", "first", F.lit(1).cast("long").alias("count"))
     ranges = repeated.union(single).groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("ranges"))
