@@ -26,8 +26,6 @@ from ordermart.llm.tables import append, saved
 from ordermart.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
-#: About so many documents are drawn for training and calibration.
-LEARNED_DOCUMENTS = 50_000
 #: Share of the verified spans above a threshold that have to be strict forms when it is calibrated.
 PRECISION = 0.98
 LEAST_CANDIDATES = 50
@@ -206,8 +204,8 @@ def _free(taken: bytearray, span: Span) -> bool:
     return taken.find(1, span[1], span[2]) < 0
 
 
-def learn_judge(docs: DataFrame, documents: int = LEARNED_DOCUMENTS) -> Judge:
-    """Train and calibrate the trees on about ``documents`` documents, drawn by a hash of the text.
+def learn_judge(docs: DataFrame) -> Judge:
+    """Train the trees on two thirds of all texts, by a hash of the text, and calibrate them on the others.
 
     A kind gets no threshold, and so no added spans, unless enough proposals of it were seen and
     some threshold reaches PRECISION.
@@ -229,10 +227,8 @@ def learn_judge(docs: DataFrame, documents: int = LEARNED_DOCUMENTS) -> Judge:
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.list_(pa.float64()), pa.float64(), pa.int32(), pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["values", "label", "kind", "fold"])
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = min(1.0, documents / max(1, docs.count()))
-    drawn = docs.where("text is not null").where(draw < share * (1 << 30)).select("text", F.pmod(F.hash("text"), F.lit(3)).alias("fold"))
-    seen = saved(drawn.mapInArrow(propose, "values array<double>, label double, kind int, fold int"), "proposals")
+    texts = docs.where("text is not null").select("text", F.pmod(F.hash("text"), F.lit(3)).alias("fold"))
+    seen = saved(texts.mapInArrow(propose, "values array<double>, label double, kind int, fold int"), "proposals")
     seen = seen.withColumn("features", array_to_vector("values"))
     learned, kept = seen.where("fold > 0"), seen.where("fold = 0")
     if learned.select("label").distinct().count() < 2:

@@ -294,6 +294,15 @@ def test_judge_finds_written_out_forms_that_are_common_in_its_texts(spark):
     assert {r.doc_id: [tuple(x) for x in r.personal_data] for r in found} == {1: [("email", 5, 35, False)], 2: [("phone", 5, 17, False)], 3: [], 4: []}
 
 
+def test_judge_learns_from_every_text(spark, monkeypatch):
+    # Made-up addresses, one in each text.
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('a', id, '@b.example') AS text")
+    seen, saved = [], pii.saved
+    monkeypatch.setattr(pii, "saved", lambda *args: seen.append(saved(*args)) or seen[-1])
+    pii.learn_judge(docs)
+    assert seen[0].where("fold = 0").count() == docs.where("pmod(hash(text), 3) = 0").count()
+
+
 def test_pages_follow_rules_and_then_links(spark):
     link = '<a href="https://{}/x">'.format
     rows = [(1, "http://A.good.org/p?q", link("www.friend.net")), (2, "http://bad.com/x/1", ""), (3, "http://farm.net/", link("BAD.com") + link("bad.com"))]
