@@ -92,7 +92,7 @@ def apply_changes(old: Raw, new: Raw, root: str) -> DataFrame:
     ids = written(affected_orders(old, new), "affected")
     again = Raw(**new.tables() | {t: new.tables()[t].join(ids, "order_id", "left_semi") for t in ("raw_orders", "raw_deliveries")})
     given["dim_order_status"] = dims.all_statuses(spark)
-    judged = build(again, given, save=lambda orders: written(orders, "judged-orders"))
+    judged = build(again, given, save=lambda rows: written(rows, "judged"))
     fresh = judged.star.fact_order
     earlier = wh.quarantine(published).filter(F.col("table_name").isin("raw_orders", "raw_deliveries"))
     earlier = earlier.join(ids.withColumnRenamed("order_id", "row_key"), "row_key", "left_anti")

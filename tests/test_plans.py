@@ -37,6 +37,12 @@ def test_fact_reads_orders_and_deliveries_once(spark):
     assert sum("promised_minutes" in line for line in scans) == 1
 
 
+def test_quarantine_reads_deliveries_once(spark):
+    plan = _plan(build(read_raw(spark, data_dir("sf0.001"))).quarantine)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert sum("promised_minutes" in line for line in scans) == 1
+
+
 def test_delivered_filter_reaches_the_fact_scan(stored):
     plan = _plan(reports.city_delivery_performance(stored))
     fact_scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "delivery_minutes" in line]
