@@ -122,7 +122,8 @@ def links(distinct: DataFrame) -> DataFrame:
     home = halves.select("half", home_anchor(F.col("value")).alias("anchor"), F.col("fingerprint").alias("a"))
     near = halves.select("half", F.explode(near_anchors(F.col("value"))).alias("anchor"), F.col("fingerprint").alias("b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
-    return home.join(near, ["half", "anchor"]).where(close).select("a", "b").distinct()
+    # Spark's size estimate leaves out how many anchors a value is sent to, so it would broadcast them all.
+    return home.join(near.hint("merge"), ["half", "anchor"]).where(close).select("a", "b").distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

@@ -61,3 +61,10 @@ def test_links_find_every_close_pair(spark):
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
     got = [tuple(r) for r in simhash.links(spark.createDataFrame([(x,) for x in signed], "fingerprint long")).collect()]
     assert sorted(got) == sorted(want) and len(want) > 500
+
+
+def test_anchors_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/marks")
+    found = simhash.links(spark.read.parquet(f"{tmp_path}/marks"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
