@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
+from ordermart.operators import quality
 from ordermart.plans import reports, warehouse
 from ordermart.plans.star import build
 from ordermart.sources.raw import read_raw
@@ -48,3 +49,8 @@ def test_delivered_filter_reaches_the_fact_scan(stored):
     fact_scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "delivery_minutes" in line]
     assert fact_scans and all("EqualTo(order_status_key,1)" in line for line in fact_scans)
     assert all("subtotal_inr" not in line for line in fact_scans)
+
+
+def test_reference_checks_hold_no_distinct_parents(spark):
+    plan = _plan(quality._orphans(read_raw(spark, data_dir("sf0.001")), "raw_deliveries", "order_id", "raw_orders", "order_id"))
+    assert "LeftAnti" in plan and "Aggregate" not in plan
