@@ -8,6 +8,7 @@ from conftest import data_dir
 from ordermart.operators import quality
 from ordermart.plans import reports, warehouse
 from ordermart.plans.star import build
+from ordermart.session import written
 from ordermart.sources.raw import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -51,6 +52,20 @@ def test_delivered_filter_reaches_the_fact_scan(stored):
     assert all("subtotal_inr" not in line for line in fact_scans)
 
 
+def test_saved_orders_give_the_same_rows_and_are_shuffled_no_more(spark):
+    raw = read_raw(spark, data_dir("odd"))
+    plain, saved = build(raw), build(raw, save=lambda rows: written(rows, "judged"))
+    tables = [(b.identified, b.quarantine, *b.accepted.tables().values()) for b in (plain, saved)]
+    for a, b in zip(*tables):
+        assert a.count() == b.count() > 0 and a.exceptAll(b.select(a.columns)).count() == 0
+    fact = _plan(build(raw, warehouse_dimensions(saved), save=lambda rows: written(rows, "judged")).star.fact_order)
+    assert "Exchange hashpartitioning" not in fact
+
+
+def warehouse_dimensions(made):
+    return {name: written(df, name) for name, df in made.star.tables().items() if name.startswith("dim_")}
+
+
 def test_reference_checks_hold_no_distinct_parents(spark):
     plan = _plan(quality._orphans(read_raw(spark, data_dir("sf0.001")), "raw_deliveries", "order_id", "raw_orders", "order_id"))
     assert "LeftAnti" in plan and "Aggregate" not in plan
