@@ -25,9 +25,12 @@ FEED_COLUMNS = ["order_id", "change", "city", "net_order_value_inr", "delivery_m
 
 
 def changed_keys(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Natural keys with a row that only one of the two snapshots holds; repeats change nothing."""
+    """Natural keys with a row that only one of the two snapshots holds; repeats change nothing.
+
+    Rows are dealt by key before they are compared: a task that reads one snapshot has nothing to collapse.
+    """
     sides = [df.withColumn("_side", F.lit(side)) for side, df in ((1, old), (2, new))]
-    rows = sides[0].unionByName(sides[1]).groupBy(*old.columns).agg(F.bit_or("_side").alias("_sides"))
+    rows = sides[0].unionByName(sides[1]).repartition(key_column(table)).groupBy(*old.columns).agg(F.bit_or("_side").alias("_sides"))
     return rows.filter("_sides < 3").select(key_column(table)).distinct()
 
 
