@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from conftest import data_dir
@@ -69,3 +71,14 @@ def warehouse_dimensions(made):
 def test_reference_checks_hold_no_distinct_parents(spark):
     plan = _plan(quality._orphans(read_raw(spark, data_dir("sf0.001")), "raw_deliveries", "order_id", "raw_orders", "order_id"))
     assert "LeftAnti" in plan and "Aggregate" not in plan
+
+
+def test_judged_orders_are_not_aggregated_whole(spark):
+    """Made-up orders: one repeated exactly, one repeated with a null, one in two versions."""
+    rows = [(1, 10, None), (1, 10, None), (2, None, None), (2, None, None), (3, 5, None), (3, 6, None), (4, 7, "domain")]
+    orders = spark.createDataFrame(rows, "order_id long, subtotal_inr int, _rule string")
+    deliveries = spark.createDataFrame([(1, 100), (3, 300), (4, 400), (9, 900)], "order_id long, partner_id long")
+    joined = quality.orders_with_deliveries(orders, deliveries)
+    assert "HashAggregate" not in _plan(joined)
+    got = Counter((r.order_id, r.subtotal_inr, r.partner_id) for r in joined.collect())
+    assert got == Counter([(1, 10, 100), (2, None, None), (3, 5, 300), (3, 6, 300), (4, 7, None), (None, None, 400), (None, None, 900)])
