@@ -12,6 +12,7 @@ from ordermart.plans import reports, warehouse
 from ordermart.plans.star import build
 from ordermart.session import written
 from ordermart.sources.raw import read_raw
+from ordermart.streaming import batches
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -82,3 +83,9 @@ def test_judged_orders_are_not_aggregated_whole(spark):
     assert "HashAggregate" not in _plan(joined)
     got = Counter((r.order_id, r.subtotal_inr, r.partner_id) for r in joined.collect())
     assert got == Counter([(1, 10, 100), (2, None, None), (3, 5, 300), (3, 6, 300), (4, 7, None), (None, None, 400), (None, None, 900)])
+
+
+def test_stream_batches_are_stored_compactly(spark, workdir):
+    batches.write(spark.range(10), f"{workdir}/numbers", 0)
+    files = batches.read(spark, f"{workdir}/numbers", "id long").inputFiles()
+    assert files and all(".zstd." in name for name in files)
