@@ -28,10 +28,14 @@ def changed_keys(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """Natural keys with a row that only one of the two snapshots holds; repeats change nothing.
 
     Rows are dealt by key before they are compared: a task that reads one snapshot has nothing to collapse.
+    Only the key and a 64-bit hash of the row are moved. Rows of one key alone are compared by it, and those that
+    differ in one number or time never share it. A hash passes over nulls, so it also takes which columns are null.
     """
-    sides = [df.withColumn("_side", F.lit(side)) for side, df in ((1, old), (2, new))]
-    rows = sides[0].unionByName(sides[1]).repartition(key_column(table)).groupBy(*old.columns).agg(F.bit_or("_side").alias("_sides"))
-    return rows.filter("_sides < 3").select(key_column(table)).distinct()
+    key = key_column(table)
+    row = F.xxhash64(*old.columns, *[F.col(c).isNull() for c in old.columns]).alias("_row")
+    sides = [df.select(key, row, F.lit(side).alias("_side")) for side, df in ((1, old), (2, new))]
+    rows = sides[0].unionByName(sides[1]).repartition(key).groupBy(key, "_row").agg(F.bit_or("_side").alias("_sides"))
+    return rows.filter("_sides < 3").select(key).distinct()
 
 
 def affected_orders(old: Raw, new: Raw) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from ordermart.operators import quality
-from ordermart.plans import reports, warehouse
+from ordermart.plans import changes, reports, warehouse
 from ordermart.plans.star import build
 from ordermart.session import written
 from ordermart.sources.raw import read_raw
@@ -89,3 +89,13 @@ def test_stream_batches_are_stored_compactly(spark, workdir):
     batches.write(spark.range(10), f"{workdir}/numbers", 0)
     files = batches.read(spark, f"{workdir}/numbers", "id long").inputFiles()
     assert files and all(".zstd." in name for name in files)
+
+
+def test_snapshots_are_compared_without_moving_whole_rows(spark):
+    """Made-up orders: 1 swaps a value with a null, 2 and 3 stay the same, 4 is gone and 5 is new."""
+    columns = "order_id long, subtotal_inr int, discount_inr int"
+    old = spark.createDataFrame([(1, 5, None), (2, 1, 1), (3, None, 2), (3, None, 2), (4, 1, 1)], columns)
+    new = spark.createDataFrame([(1, None, 5), (2, 1, 1), (2, 1, 1), (3, None, 2), (5, 1, 1)], columns)
+    changed = changes.changed_keys("raw_orders", old, new)
+    assert not [line for line in _plan(changed).split("\n") if "HashAggregate" in line and "subtotal_inr" in line]
+    assert sorted(r.order_id for r in changed.collect()) == [1, 4, 5]
