@@ -99,3 +99,8 @@ def test_snapshots_are_compared_without_moving_whole_rows(spark):
     changed = changes.changed_keys("raw_orders", old, new)
     assert not [line for line in _plan(changed).split("\n") if "HashAggregate" in line and "subtotal_inr" in line]
     assert sorted(r.order_id for r in changed.collect()) == [1, 4, 5]
+
+
+def test_published_and_intermediate_tables_are_stored_compactly(spark, stored):
+    files = stored.fact_order.inputFiles() + written(spark.range(10), "numbers").inputFiles()
+    assert files and all(".zstd." in name for name in files)
